@@ -1,0 +1,19 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest code book broadcast to every task; larger lookups use a shuffle join.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows.
+
+    Counting a code book is one cheap job; a lookup table that has grown past the bound is
+    joined by shuffle instead, so the broadcast never outgrows executor memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import parse_double, text_key
+from strata.functions.joins import bounded_broadcast
+from strata.functions.text import parse_double, strip, text_key
+from strata.operators.ranking import with_rank
 from strata.schema import AGE, SIZE, STATE, USAGE, VALUE
 
 V, W = "_v", "_w"
@@ -63,3 +65,66 @@ def weighted_usage_by_state(df: DataFrame) -> DataFrame:
 
 def weighted_usage_by_age(df: DataFrame) -> DataFrame:
     return weighted_usage_by_key(df, AGE)
+
+
+def weighted_usage_by_stratum(df: DataFrame) -> DataFrame:
+    """Usage for every label of each stratification dimension, ranked within it.
+
+    The four label columns are unpivoted into ``(dimension, label)`` before a single
+    aggregation, so the table is scanned once for all four dimensions.
+    """
+    dims = ["Gender", "Age", "Race", "Education"]
+    pairs = ", ".join(f"'{d}', `{d}`" for d in dims)
+    v, w = parse_double(VALUE), parse_double(SIZE)
+    clean = df.select(v.alias(V), w.alias(W), *dims).where(F.col(V).isNotNull() & F.col(W).isNotNull())
+    long = clean.selectExpr(V, W, f"stack({len(dims)}, {pairs}) as (dimension, label)")
+    agg = long.withColumn("label", text_key("label")).groupBy("dimension", "label").agg(*usage_aggregates())
+    return with_rank(agg, "usage", "label", ["dimension"]).select(
+        "dimension", "label", "usage", "n_clean", F.col("rank").cast("int")
+    )
+
+
+def weighted_usage_cube(df: DataFrame) -> DataFrame:
+    """Usage for every (location, age) pair, each location, each age band and overall.
+
+    One ``cube`` aggregate over clean rows; a rolled-up key is null and flagged.
+    """
+    clean = clean_measures(df, {STATE: text_key(STATE), AGE: text_key(AGE)})
+    agg = clean.cube(STATE, AGE).agg(
+        F.grouping(STATE).alias("_gl"), F.grouping(AGE).alias("_ga"), *usage_aggregates()
+    )
+    return agg.select(
+        STATE, AGE, (F.col("_gl") == 1).alias("all_locations"), (F.col("_ga") == 1).alias("all_ages"),
+        "usage", "n_clean",
+    )
+
+
+def gender_gap_by_state(df: DataFrame) -> DataFrame:
+    """Male and female usage per location and their difference."""
+    keys = {STATE: text_key(STATE), "_g": strip("Gender")}
+    clean = clean_measures(df, keys).where(F.col("_g").isin("Male", "Female"))
+
+    def mean_for(g: str) -> Column:
+        is_g = F.col("_g") == g
+        return F.when(F.count_if(is_g) > 0, weighted_mean(
+            F.sum(F.when(is_g, F.col(V) / 100 * F.col(W))), F.sum(F.when(is_g, F.col(W)))
+        ))
+
+    agg = clean.groupBy(STATE).agg(mean_for("Male").alias("usage_male"), mean_for("Female").alias("usage_female"))
+    return agg.withColumn("gap", F.col("usage_male") - F.col("usage_female"))
+
+
+def usage_by_region_group(df: DataFrame, locations: DataFrame) -> DataFrame:
+    """Usage per region group of the location code book; unknown codes form the null group."""
+    clean = clean_measures(df, {"_abbr": strip("LocationAbbr")})
+    book = bounded_broadcast(locations.select(F.col("LocationAbbr").alias("_abbr"), "region_group"))
+    joined = clean.join(book, "_abbr", "left")
+    return joined.groupBy("region_group").agg(*usage_aggregates()).select("region_group", "usage", "n_clean")
+
+
+def weighted_usage_by_measure_and_state(df: DataFrame) -> DataFrame:
+    """Usage per (SubMeasureID, location), ranked within each item."""
+    agg = weighted_usage(df, ["SubMeasureID", STATE])
+    return with_rank(agg, "usage", STATE, ["SubMeasureID"]).select(
+        "SubMeasureID", STATE, "usage", "n_clean", F.col("rank").cast("int")
+    )

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import cleaning, counts, ranking, usage
-from strata.plans import analysis, report
+from strata.operators import cleaning, codes, counts, export, quality, ranking, revisions, stats, trends, usage
+from strata.plans import analysis, report, workspace
 from strata.schema import AGE, STATE, USAGE
 from strata.sources import tables
 
@@ -101,3 +101,179 @@ def project_measures(spark: SparkSession, folder: str, key_column: str = STATE)
 
 def dedupe_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedupe_delivered_lines(_estimates(spark, folder))
+
+
+def weighted_usage_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.weighted_usage_cube(_estimates(spark, folder))
+
+
+def gender_gap_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.gender_gap_by_state(_estimates(spark, folder))
+
+
+def weighted_usage_by_stratum(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.weighted_usage_by_stratum(_estimates(spark, folder))
+
+
+def usage_by_region_group(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.usage_by_region_group(_estimates(spark, folder), tables.location_codes(spark, folder))
+
+
+def weighted_usage_by_measure_and_state(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.weighted_usage_by_measure_and_state(_estimates(spark, folder))
+
+
+def weighted_usage_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.weighted_usage_by_state_year(_estimates(spark, folder))
+
+
+def usage_year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.usage_year_over_year_change(_estimates(spark, folder))
+
+
+def rolling_three_year_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.rolling_three_year_usage(_estimates(spark, folder))
+
+
+def linear_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.linear_trend_by_state(_estimates(spark, folder))
+
+
+def rank_states_within_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.rank_states_within_year(_estimates(spark, folder))
+
+
+def top_ten_usage_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.top_ten_usage_per_year(_estimates(spark, folder))
+
+
+def usage_pivot_state_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.usage_pivot_state_by_year(_estimates(spark, folder))
+
+
+def inverse_variance_usage_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.inverse_variance_usage_by_state(_estimates(spark, folder))
+
+
+def exact_median_value_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.exact_median_value_by_state(_estimates(spark, folder))
+
+
+def approx_median_value_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_median_value_by_state(_estimates(spark, folder))
+
+
+def value_histogram_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.value_histogram_by_age(_estimates(spark, folder))
+
+
+def outlier_estimates_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.outlier_estimates_zscore(_estimates(spark, folder))
+
+
+def approx_distinct_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_distinct_estimates(_estimates(spark, folder))
+
+
+def approx_heavy_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_heavy_locations(_estimates(spark, folder))
+
+
+def stratified_sample_estimates(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    sample = stats.stratified_sample_estimates(_estimates(spark, folder), fraction, seed)
+    return sample.select("batch_id", "line_no", "LocationDesc", "Data_Value", "Sample_Size")
+
+
+def usage_rank_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.usage_rank_bootstrap(_estimates(spark, folder))
+
+
+def measure_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.measure_parse_audit(_estimates(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_profile(_estimates(spark, folder), tables.column_dictionary(spark, folder))
+
+
+def out_of_range_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.out_of_range_values(_estimates(spark, folder))
+
+
+def interval_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.interval_consistency_check(_estimates(spark, folder))
+
+
+def footnote_summary_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.footnote_summary_by_location(_estimates(spark, folder))
+
+
+def batch_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.batch_load_audit(_estimates(spark, folder))
+
+
+def late_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_batch_report(_estimates(spark, folder))
+
+
+def label_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.label_variant_audit(_estimates(spark, folder), tables.stratum_codes(spark, folder))
+
+
+def location_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.location_reconciliation(_estimates(spark, folder), tables.location_codes(spark, folder))
+
+
+def _code_books(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return tables.location_codes(spark, folder), tables.measure_codes(spark, folder), tables.stratum_codes(spark, folder)
+
+
+def validate_codes_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.validate_codes_quarantine(_estimates(spark, folder), *_code_books(spark, folder))
+
+
+def code_description_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.code_description_conflicts(_estimates(spark, folder))
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.coverage_gaps(_estimates(spark, folder), tables.location_codes(spark, folder), tables.measure_codes(spark, folder))
+
+
+def parse_geolocation(spark: SparkSession, folder: str) -> DataFrame:
+    return codes.parse_geolocation(_estimates(spark, folder), tables.location_codes(spark, folder))
+
+
+def merge_estimate_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.latest_versions(_estimates(spark, folder))
+
+
+def current_estimates_as_of(spark: SparkSession, folder: str, as_of=revisions.DEFAULT_AS_OF) -> DataFrame:
+    return revisions.current_estimates_as_of(_estimates(spark, folder), as_of)
+
+
+def estimate_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.revision_history(_estimates(spark, folder))
+
+
+def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.revision_changes(_estimates(spark, folder))
+
+
+def publish_clean_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.split_clean(_estimates(spark, folder)).kept
+
+
+def write_clean_estimates(spark: SparkSession, folder: str, out: str) -> None:
+    """Store the clean table (all 34 columns, partitioned by YEAR) under ``out/clean``
+    and the rows set aside, with their reason, under ``out/rejected``."""
+    split = cleaning.split_clean(_estimates(spark, folder))
+    split.kept.write.mode("overwrite").partitionBy("YEAR").parquet(f"{out}/clean")
+    split.rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+
+
+def export_csv_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write deduplicated rows as CSV by YEAR and read the folder back."""
+    out = out or workspace.new_dir(spark, "export_csv")
+    export.export_csv(cleaning.dedupe_delivered_lines(_estimates(spark, folder)), out)
+    return export.read_exported_csv(spark, out)

@@ -1,0 +1,24 @@
+"""Where jobs that write tables put them when the caller names no location.
+
+The shared folder comes from the session's ``spark.checkpoint.dir`` (the cluster's
+reliable storage); each call gets a fresh sub-folder, so runs never overwrite each other.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; raises if the session names none."""
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+    return path.rstrip("/")
+
+
+def new_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared folder."""
+    return f"{shared_dir(spark)}/strata/{job}/{uuid.uuid4().hex}"
