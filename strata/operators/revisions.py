@@ -85,14 +85,14 @@ def merge_into_current(current: DataFrame | None, ledger: DataFrame | None, batc
 
     ``ledger`` holds ``(batch_id, line_no)`` of every line already applied, so a batch
     applied twice, or lines repeated across batches, change nothing; batches may come in
-    any order. Returns the new current table and the new ledger. Keys the batch does not
-    touch are carried over unchanged.
+    any order. Returns the new current table and the keys of the lines newly applied,
+    to be added to the ledger. Keys the batch does not touch are carried over unchanged.
     """
     lines = batch.dropDuplicates(LINE_KEY)
     fresh = lines if ledger is None else lines.join(ledger, LINE_KEY, "left_anti")
-    new_ledger = fresh.select(*LINE_KEY) if ledger is None else ledger.unionByName(fresh.select(*LINE_KEY))
+    applied = fresh.select(*LINE_KEY)
     if current is None:
-        return latest_versions(fresh), new_ledger
+        return latest_versions(fresh), applied
     cols = [c for c in current.columns if c not in ESTIMATE_KEY and c != "n_versions"]
     touched = fresh.select(*ESTIMATE_KEY).distinct()
     key_match = [F.equal_null(current[k], touched[k]) for k in ESTIMATE_KEY]
@@ -105,4 +105,4 @@ def merge_into_current(current: DataFrame | None, ledger: DataFrame | None, batc
     merged = candidates.groupBy(*ESTIMATE_KEY).agg(
         F.max_by(F.struct(*cols), _version_order()).alias("_latest"), F.sum("n_versions").alias("n_versions")
     ).select(*ESTIMATE_KEY, "_latest.*", "n_versions")
-    return kept.unionByName(merged), new_ledger
+    return kept.unionByName(merged), applied

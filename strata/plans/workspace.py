@@ -6,16 +6,25 @@ reliable storage); each call gets a fresh sub-folder, so runs never overwrite ea
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session names none."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    On a cluster the setting must name shared storage, and a missing setting is an
+    error. Only a local-mode session without the setting gets a fresh temporary folder.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
