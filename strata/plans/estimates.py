@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import cleaning, codes, counts, export, quality, ranking, revisions, stats, trends, usage
+from strata.operators import cleaning, codes, counts, export, models, quality, ranking, revisions, stats, trends, usage
 from strata.plans import analysis, report, workspace
 from strata.schema import AGE, STATE, USAGE
 from strata.sources import tables
@@ -277,3 +277,17 @@ def export_csv_round_trip(spark: SparkSession, folder: str, out: str | None = No
     out = out or workspace.new_dir(spark, "export_csv")
     export.export_csv(cleaning.dedupe_delivered_lines(_estimates(spark, folder)), out)
     return export.read_exported_csv(spark, out)
+
+
+def cluster_locations_by_profile(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    items = [r["SubMeasureID"] for r in tables.measure_codes(spark, folder).orderBy("DisplayOrder").select("SubMeasureID").collect()]
+    profiles = models.usage_profiles(_estimates(spark, folder), items)
+    return models.cluster_locations(profiles, k)
+
+
+def impute_withheld_values(spark: SparkSession, folder: str) -> DataFrame:
+    return models.impute_withheld_values(_estimates(spark, folder))
+
+
+def imputation_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return models.imputation_quality(_estimates(spark, folder))
