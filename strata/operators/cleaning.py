@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import namedtuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import parse_double, strip, text_key
@@ -73,3 +73,30 @@ def dedupe_delivered_lines(df: DataFrame) -> DataFrame:
     map-side partial aggregate, so repeats collapse before they cross the network.
     """
     return df.dropDuplicates(LINE_KEY)
+
+
+def distinct_measures(df: DataFrame, key_column: str) -> DataFrame:
+    """Distinct ``(key, Data_Value, Sample_Size)`` triples of the clean rows.
+
+    Spark normalises floating-point grouping keys, so NaN equals NaN and 0.0 equals
+    -0.0 here. The distinct runs as a hash aggregate with a map-side partial step.
+    """
+    return project_measures(df, key_column).withColumnRenamed("key", key_column).distinct()
+
+
+def preview_distinct(df: DataFrame, n: int = 20) -> DataFrame:
+    """A repeatable preview: the first ``n`` distinct triples per key column, ordered by
+    key, value and size (NaN above every number), numbered from 1.
+
+    Each section is a top-``n`` (``TakeOrderedAndProject``): tasks keep their own first
+    ``n`` rows, so only ``n`` rows per task meet in one place.
+    """
+    parts = []
+    for section, key in (("state", "LocationDesc"), ("age", "Age")):
+        triples = distinct_measures(df, key).withColumnRenamed(key, "key")
+        head = triples.orderBy("key", VALUE, SIZE).limit(n)
+        numbered = head.withColumn(
+            "row_no", F.row_number().over(Window.orderBy("key", VALUE, SIZE)).cast("int")
+        )
+        parts.append(numbered.select(F.lit(section).alias("section"), "row_no", "key", VALUE, SIZE))
+    return parts[0].unionByName(parts[1])

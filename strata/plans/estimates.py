@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from strata.operators import cleaning, codes, counts, export, models, quality, ranking, revisions, stats, trends, usage
 from strata.plans import analysis, report, workspace
-from strata.schema import AGE, STATE, USAGE
+from strata.schema import AGE, ESTIMATE_KEY, LINEAGE_COLUMNS, STATE, USAGE
 from strata.sources import tables
 
 ESTIMATE_VIEW = ["batch_id", "line_no", "loaded_at", "LocationDesc", "Data_Value", "Sample_Size", "Gender", "Age"]
+CURRENT_VIEW = ESTIMATE_KEY + ["batch_id", "line_no", "loaded_at", "Data_Value"]
 MEASURE_VIEW = ["batch_id", "line_no", "LocationDesc", "Data_Value", "Sample_Size", "Gender", "Age"]
 
 
@@ -100,7 +101,8 @@ def project_measures(spark: SparkSession, folder: str, key_column: str = STATE)
 
 
 def dedupe_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.dedupe_delivered_lines(_estimates(spark, folder))
+    lines = cleaning.dedupe_delivered_lines(_estimates(spark, folder))
+    return lines.select("batch_id", "line_no", "loaded_at", "YEAR", STATE, "Data_Value", "Sample_Size", "Gender", AGE)
 
 
 def weighted_usage_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,15 +247,17 @@ def parse_geolocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_estimate_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    return revisions.latest_versions(_estimates(spark, folder))
+    current = revisions.latest_versions(_estimates(spark, folder))
+    return current.select(*CURRENT_VIEW, "Sample_Size", "n_versions")
 
 
 def current_estimates_as_of(spark: SparkSession, folder: str, as_of=revisions.DEFAULT_AS_OF) -> DataFrame:
-    return revisions.current_estimates_as_of(_estimates(spark, folder), as_of)
+    return revisions.current_estimates_as_of(_estimates(spark, folder), as_of).select(*CURRENT_VIEW)
 
 
 def estimate_revision_history(spark: SparkSession, folder: str) -> DataFrame:
-    return revisions.revision_history(_estimates(spark, folder))
+    history = revisions.revision_history(_estimates(spark, folder))
+    return history.select(*ESTIMATE_KEY, "version", "batch_id", "line_no", "Data_Value", "valid_from", "valid_to", "is_current")
 
 
 def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +265,9 @@ def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_clean_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.split_clean(_estimates(spark, folder)).kept
+    clean = cleaning.split_clean(_estimates(spark, folder)).kept
+    return clean.select(*LINEAGE_COLUMNS, "YEAR", "LocationAbbr", STATE, "Data_Value", "Sample_Size",
+                        "Gender", "Race", AGE, "Education", "SubMeasureID")
 
 
 def write_clean_estimates(spark: SparkSession, folder: str, out: str) -> None:
@@ -276,7 +282,8 @@ def export_csv_round_trip(spark: SparkSession, folder: str, out: str | None = No
     """Write deduplicated rows as CSV by YEAR and read the folder back."""
     out = out or workspace.new_dir(spark, "export_csv")
     export.export_csv(cleaning.dedupe_delivered_lines(_estimates(spark, folder)), out)
-    return export.read_exported_csv(spark, out)
+    back = export.read_exported_csv(spark, out)
+    return back.select("batch_id", "line_no", "YEAR", STATE, "MeasureDesc", "Data_Value", "Data_Value_Footnote", "GeoLocation")
 
 
 def cluster_locations_by_profile(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -291,3 +298,15 @@ def impute_withheld_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def imputation_quality(spark: SparkSession, folder: str) -> DataFrame:
     return models.imputation_quality(_estimates(spark, folder))
+
+
+def distinct_state_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.distinct_measures(_estimates(spark, folder), STATE)
+
+
+def distinct_age_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.distinct_measures(_estimates(spark, folder), AGE)
+
+
+def preview_distinct(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return cleaning.preview_distinct(_estimates(spark, folder), n)
