@@ -19,16 +19,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import parse_double, strip, text_key
-from strata.operators.ranking import with_rank
 from strata.operators.usage import weighted_mean
 from strata.schema import AGE, GENDER, REPORT_GENDERS, SIZE, STATE, VALUE
 
 FIGURE_COLUMNS = ["section", "rank", "label", "n_rows", "usage"]
 _GID_STATE, _GID_AGE, _GID_TOTAL = 1, 2, 3
+_RANKED = ["state", "age"]
+
+
+def _figure(section: str, rank, label, n_rows, usage) -> F.Column:
+    return F.struct(
+        F.lit(section).alias("section"),
+        (rank if isinstance(rank, F.Column) else F.lit(rank)).cast("int").alias("rank"),
+        label.cast("string").alias("label"),
+        n_rows.cast("bigint").alias("n_rows"),
+        usage.cast("double").alias("usage"),
+    )
 
 
 def survey_figures(
@@ -41,64 +51,72 @@ def survey_figures(
 
     ``df`` holds the raw text fields LocationDesc, Age, Gender, Data_Value and
     Sample_Size (plus the ``group_by`` columns). ``groups`` lists every group that must
-    get a total row even when it has no data row (its total is then 0). Without
-    ``group_by`` a single total row is always produced.
+    get a total row even when it has no data row (its total is then 0, with no gender
+    rows). Without ``group_by`` a single total row is always produced.
+
+    Plan: one scan, one ``Expand`` into the three grouping sets, one partial-aggregated
+    shuffle; each aggregated row is then turned into its output rows by one ``inline``
+    generator, and a small window ranks the location and age groups. A one-row
+    placeholder per required group (flagged ``_real = false``) is appended to the input
+    instead of joining, so empty groups still get their total.
     """
     group_by = list(group_by)
-    base = df.select(
+    real = df.select(
         *group_by,
         text_key(STATE).alias("_state"),
         text_key(AGE).alias("_age"),
         strip(GENDER).alias("_gender"),
         parse_double(VALUE).alias("_v"),
         parse_double(SIZE).alias("_w"),
+        F.lit(True).alias("_real"),
     )
+    if groups is not None:
+        placeholder_of = groups.select(*group_by)
+    elif not group_by:
+        placeholder_of = df.sparkSession.range(1).select()
+    else:
+        placeholder_of = None
+    base = real
+    if placeholder_of is not None:
+        base = real.unionByName(placeholder_of.select(
+            *group_by,
+            F.lit(None).cast("string").alias("_state"),
+            F.lit(None).cast("string").alias("_age"),
+            F.lit(None).cast("string").alias("_gender"),
+            F.lit(None).cast("double").alias("_v"),
+            F.lit(None).cast("double").alias("_w"),
+            F.lit(False).alias("_real"),
+        ))
+
     clean = F.col("_v").isNotNull() & F.col("_w").isNotNull()
     sets = [group_by + ["_state"], group_by + ["_age"], group_by]
     agg = base.groupingSets(sets, *group_by, "_state", "_age").agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col("_gender") == g).alias(f"_g{i}") for i, g in enumerate(REPORT_GENDERS)],
+        F.count_if("_real").alias("_n"),
+        *[F.count_if(F.col("_real") & (F.col("_gender") == g)).alias(f"_g{i}") for i, g in enumerate(REPORT_GENDERS)],
         F.count_if(clean).alias("_n_clean"),
         F.sum(F.when(clean, F.col("_v") / 100 * F.col("_w"))).alias("_num"),
         F.sum(F.when(clean, F.col("_w"))).alias("_den"),
     )
 
-    totals = agg.where(F.col("_gid") == _GID_TOTAL).select(*group_by, "_n", *[f"_g{i}" for i in range(3)])
-    if groups is not None:
-        totals = groups.select(*group_by).join(totals, group_by, "left")
-    elif not group_by:
-        one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
-        totals = one.join(totals.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
-    totals = totals.fillna(0, subset=["_n", "_g0", "_g1", "_g2"])
-
-    total_rows = totals.select(
-        *group_by, F.lit("total").alias("section"), F.lit(1).alias("rank"), F.lit(None).cast("string").alias("label"),
-        F.col("_n").cast("bigint").alias("n_rows"), F.lit(None).cast("double").alias("usage"),
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+    total = _figure("total", 1, none_s, F.col("_n"), none_d)
+    genders = [_figure("gender", i + 1, F.lit(g), F.col(f"_g{i}"), none_d) for i, g in enumerate(REPORT_GENDERS)]
+    with_genders = F.array(total, *genders)
+    totals = with_genders if groups is None else F.when(F.col("_n") > 0, with_genders).otherwise(F.array(total))
+    usage = weighted_mean(F.col("_num"), F.col("_den"))
+    mean = F.when(F.col("_gid") == _GID_STATE, F.array(_figure("state", 0, F.col("_state"), F.lit(None), usage))).otherwise(
+        F.array(_figure("age", 0, F.col("_age"), F.lit(None), usage))
     )
-    gender_items = F.array(*[
-        F.struct(F.lit(i + 1).alias("rank"), F.lit(g).alias("label"), F.col(f"_g{i}").alias("n"))
-        for i, g in enumerate(REPORT_GENDERS)
-    ])
-    gender_rows = (
-        totals.where(F.col("_n") > 0) if groups is not None else totals
-    ).select(*group_by, F.inline(gender_items)).select(
-        *group_by, F.lit("gender").alias("section"), "rank", "label",
-        F.col("n").cast("bigint").alias("n_rows"), F.lit(None).cast("double").alias("usage"),
+    keep = (F.col("_gid") == _GID_TOTAL) | (F.col("_n_clean") > 0)
+    rows = agg.where(keep).select(
+        *group_by, F.inline(F.when(F.col("_gid") == _GID_TOTAL, totals).otherwise(mean))
     )
 
-    means = agg.where((F.col("_gid") != _GID_TOTAL) & (F.col("_n_clean") > 0)).select(
-        *group_by,
-        F.when(F.col("_gid") == _GID_STATE, "state").otherwise("age").alias("section"),
-        F.when(F.col("_gid") == _GID_STATE, F.col("_state")).otherwise(F.col("_age")).alias("label"),
-        weighted_mean(F.col("_num"), F.col("_den")).alias("usage"),
-    )
-    ranked = with_rank(means, "usage", "label", group_by + ["section"]).where(F.col("rank") <= k)
-    mean_rows = ranked.select(
-        *group_by, "section", "rank", "label", F.lit(None).cast("bigint").alias("n_rows"), "usage"
-    )
-    out = total_rows.unionByName(gender_rows).unionByName(mean_rows)
-    return out.withColumn("rank", F.col("rank").cast("int"))
+    order = Window.partitionBy(*group_by, "section").orderBy(F.col("usage").desc_nulls_last(), F.col("label").asc())
+    ranked_section = F.col("section").isin(*_RANKED)
+    ranked = rows.withColumn("rank", F.when(ranked_section, F.row_number().over(order)).otherwise(F.col("rank")).cast("int"))
+    return ranked.where(~ranked_section | (F.col("rank") <= k)).select(*group_by, *FIGURE_COLUMNS)
 
 
 def analyze_survey(estimates: DataFrame, k: int = 10) -> DataFrame:

@@ -55,13 +55,9 @@ def sort_by_usage(spark: SparkSession, folder: str, key_column: str = STATE) ->
 
 
 def top_ten_usage(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    est = _estimates(spark, folder)
-    parts = []
-    for section, key in (("state", STATE), ("age", AGE)):
-        by_key = usage.weighted_usage(est, [key]).select(F.col(key).alias("key"), "usage")
-        head = ranking.top_k(by_key, "usage", "key", k)
-        parts.append(head.select(F.lit(section).alias("section"), F.col("rank").cast("int"), "key", "usage"))
-    return parts[0].unionByName(parts[1])
+    """First ``k`` locations and age bands by usage: both rankings from one scan."""
+    figures = analysis.analyze_survey(_estimates(spark, folder), k=k)
+    return figures.where(F.col("section").isin("state", "age")).select("section", "rank", F.col("label").alias("key"), "usage")
 
 
 def format_usage_lines(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
