@@ -64,12 +64,11 @@ def location_reconciliation(df: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy(F.col(STATE).alias("stored"), strip("LocationAbbr").alias("_abbr"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    names = per_pair.select("stored").distinct().withColumn("_fold", unicode_fold("stored"))
     book = bounded_broadcast(
         locations.select(F.col("LocationAbbr").alias("matched_abbr"), F.col("LocationDesc").alias("canonical"))
-    ).withColumn("_fold", unicode_fold("canonical"))
-    matched = names.join(book, "_fold", "left").drop("_fold")
-    joined = per_pair.join(matched, "stored")
+        .withColumn("_fold", unicode_fold("canonical"))
+    )
+    joined = per_pair.withColumn("_fold", unicode_fold("stored")).join(book, "_fold", "left").drop("_fold")
     mismatch = F.col("matched_abbr").isNotNull() & ~F.equal_null(F.col("_abbr"), F.col("matched_abbr"))
     return joined.groupBy("stored", "matched_abbr", "canonical").agg(
         F.sum("_n").alias("n_rows"), F.sum(F.when(mismatch, F.col("_n")).otherwise(0)).alias("n_abbr_mismatch")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import is_finite, parse_double, text_key
 from strata.operators.usage import V, W, clean_measures, weighted_mean
+from strata.plans import workspace
 from strata.schema import LINE_KEY, STATE, VALUE
 
 
@@ -41,6 +42,10 @@ def cluster_locations(profiles: DataFrame, k: int = 5, seed: int = 1, max_iter:
     centres reported are recomputed as those means, and ``distance`` is the Euclidean
     distance to the own centre.
     """
+    workspace.shared_dir(profiles.sparkSession)
+    # Lloyd's iterations each read the input: cut the lineage so they re-read one small
+    # checkpointed table instead of re-running the scan and aggregation.
+    profiles = profiles.checkpoint(eager=True)
     data = profiles.select(STATE, array_to_vector("profile").alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(data)
     assigned = model.transform(data).select(STATE, F.col("prediction").cast("int").alias("cluster"), vector_to_array("features").alias("x"))
@@ -68,23 +73,41 @@ BACKOFF_LEVELS = [
 
 
 def _units(df: DataFrame, held_out_tenths: int = 1) -> DataFrame:
-    """Distinct delivered lines with stripped features, the parsed value and the split."""
+    """Distinct delivered lines with stripped features, the parsed value and the split.
+
+    The result feeds several aggregates and joins, so it is checkpointed to the
+    session's shared checkpoint folder: the raw table is scanned and de-duplicated once,
+    and a lost executor recomputes nothing upstream of the checkpoint.
+    """
+    workspace.shared_dir(df.sparkSession)
     units = df.select(*LINE_KEY, *[text_key(c).alias(c) for c in FEATURES], parse_double(VALUE).alias("v")).dropDuplicates(LINE_KEY)
     held = F.pmod(F.xxhash64(*LINE_KEY), F.lit(10)) < held_out_tenths
-    return units.withColumn("_held_out", held)
+    return units.withColumn("_held_out", held).checkpoint(eager=True)
 
 
 def _trainable(v: F.Column) -> F.Column:
     return v.isNotNull() & is_finite(v) & (v >= 0) & (v <= 100)
 
 
+def _level_means(train: DataFrame) -> DataFrame:
+    """Mean training value for every back-off level in one grouping-sets aggregate:
+    one pass over the training rows and one shuffle, partial-aggregated per task."""
+    return train.groupingSets(BACKOFF_LEVELS, *FEATURES).agg(F.grouping_id().alias("_gid"), F.avg("v").alias("_m"))
+
+
+def _gid(level: list[str]) -> int:
+    """Spark's grouping id of ``level``: a set bit for every feature not grouped."""
+    return sum(1 << (len(FEATURES) - 1 - i) for i, f in enumerate(FEATURES) if f not in level)
+
+
 def _backoff_predict(train: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with ``predicted``: the mean training value of the most specific
     back-off level that has training rows for the target's features."""
+    means = _level_means(train)
     out = targets
     for i, level in enumerate(BACKOFF_LEVELS):
-        means = train.groupBy(*level).agg(F.avg("v").alias(f"_m{i}"))
-        out = out.join(means, level, "left")
+        level_means = means.where(F.col("_gid") == _gid(level)).select(*level, F.col("_m").alias(f"_m{i}"))
+        out = out.join(level_means, level, "left")
     pred = F.coalesce(*[F.col(f"_m{i}") for i in range(len(BACKOFF_LEVELS))])
     return out.withColumn("predicted", F.least(F.greatest(pred, F.lit(0.0)), F.lit(100.0))).drop(
         *[f"_m{i}" for i in range(len(BACKOFF_LEVELS))]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import is_finite, parse_double, text_key
 from strata.operators.ranking import with_rank
 from strata.operators.usage import V, W, clean_measures, weighted_mean
+from strata.plans import workspace
 from strata.schema import AGE, ESTIMATE_KEY, LINE_KEY, SIZE, STATE, VALUE
 
 
@@ -58,12 +59,16 @@ def outlier_estimates_zscore(df: DataFrame, threshold: float = 3.0) -> DataFrame
 
     Group moments are aggregated (partial on the map side) and joined back; the moments
     table has one row per item and year, so the join never holds a group in one task.
+    The de-duplicated units feed both the moments and the join, so they are
+    checkpointed once to the shared checkpoint folder rather than scanned twice.
     """
+    workspace.shared_dir(df.sparkSession)
     units = (
         df.select(*LINE_KEY, text_key("SubMeasureID").alias("SubMeasureID"), text_key("YEAR").alias("YEAR"),
                   parse_double(VALUE).alias("value"), parse_double(SIZE).alias("_w"))
         .where(F.col("value").isNotNull() & F.col("_w").isNotNull() & is_finite(F.col("value")))
         .dropDuplicates(LINE_KEY)
+        .checkpoint(eager=True)
     )
     moments = units.groupBy("SubMeasureID", "YEAR").agg(
         F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s")
