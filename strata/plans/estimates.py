@@ -242,17 +242,23 @@ def parse_geolocation(spark: SparkSession, folder: str) -> DataFrame:
     return codes.parse_geolocation(_estimates(spark, folder), tables.location_codes(spark, folder))
 
 
+def _versions(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+    """The estimate table narrowed to key, lineage and the named fields, so the shuffles
+    of the revision jobs carry only the columns the result needs."""
+    return _estimates(spark, folder).select(*ESTIMATE_KEY, *LINEAGE_COLUMNS, "Data_Value", *extra)
+
+
 def merge_estimate_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    current = revisions.latest_versions(_estimates(spark, folder))
+    current = revisions.latest_versions(_versions(spark, folder, "Sample_Size"))
     return current.select(*CURRENT_VIEW, "Sample_Size", "n_versions")
 
 
 def current_estimates_as_of(spark: SparkSession, folder: str, as_of=revisions.DEFAULT_AS_OF) -> DataFrame:
-    return revisions.current_estimates_as_of(_estimates(spark, folder), as_of).select(*CURRENT_VIEW)
+    return revisions.current_estimates_as_of(_versions(spark, folder), as_of).select(*CURRENT_VIEW)
 
 
 def estimate_revision_history(spark: SparkSession, folder: str) -> DataFrame:
-    history = revisions.revision_history(_estimates(spark, folder))
+    history = revisions.revision_history(_versions(spark, folder))
     return history.select(*ESTIMATE_KEY, "version", "batch_id", "line_no", "Data_Value", "valid_from", "valid_to", "is_current")
 
 

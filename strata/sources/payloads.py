@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from strata.functions.partitioning import spread
 from strata.functions.text import strip
 from strata.schema import N_FIELDS, SURVEY_COLUMNS
 
@@ -55,6 +56,7 @@ def _content_lines(uploads: DataFrame, content: str) -> Column:
 def payload_lines(uploads: DataFrame, id_col: str = "upload_id", content: str = "content") -> DataFrame:
     """``(id, pos, line)`` for every line of every payload, header and empty lines
     included; ``pos`` counts from 0. A byte-order mark stays at the start of line 0."""
+    uploads = spread(uploads)
     return uploads.select(id_col, F.posexplode(_content_lines(uploads, content)).alias("pos", "line")).withColumn(
         "pos", F.col("pos").cast("int")
     )
@@ -118,6 +120,7 @@ def input_status(uploads: DataFrame, id_col: str = "upload_id", content: str = "
     ``ok`` otherwise. ``n_rows`` counts non-empty lines after the first, ``n_short`` those
     with fewer than 31 comma-separated fields; both are 0 unless the status is ``ok``.
     """
+    uploads = spread(uploads)
     lines = _content_lines(uploads, content)
     data = F.filter(lines, lambda x, i: (i > 0) & (x != ""))
     n_lines = F.size(lines)
@@ -137,8 +140,9 @@ def header_schema_check(uploads: DataFrame, expected: list[str], id_col: str = "
     and its names stripped. ``mismatches`` lists positions 1..max(31, n_fields) whose name
     differs or is missing; ``kind`` is ``exact``, ``case_only`` or ``other``.
     """
-    lines = _content_lines(uploads, "content")
-    header = F.regexp_replace(lines[0], "^" + _BOM, "")
+    uploads = spread(uploads)
+    text = decoded_text(F.col("content"), isinstance(uploads.schema["content"].dataType, BinaryType))
+    header = F.regexp_replace(F.regexp_extract(text, r"^([^\r\n]*)", 1), "^" + _BOM, "")
     names = F.transform(F.split(header, ",", -1), strip)
     want = F.array(*[F.lit(n) for n in expected])
     n_fields = F.size(names)
@@ -152,7 +156,7 @@ def header_schema_check(uploads: DataFrame, expected: list[str], id_col: str = "
     case_mismatches = F.filter(positions, lambda i: differs(i, F.lower))
     kind = F.when(F.size(mismatches) == 0, "exact").when(F.size(case_mismatches) == 0, "case_only").otherwise("other")
     return (
-        uploads.where(F.size(lines) > 0)
+        uploads.where(F.length(text) > 0)
         .select(id_col, n_fields.cast("int").alias("n_fields"), kind.alias("kind"), mismatches.alias("mismatches"))
     )
 

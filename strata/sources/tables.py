@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.functions.partitioning import spread
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -18,13 +20,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def estimate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing table of delivered estimate lines: lineage plus the 31 text fields."""
-    return read_table(spark, folder, "estimate_rows")
+    """Landing table of delivered estimate lines: lineage plus the 31 text fields,
+    spread over the cores when the stored table has few row groups."""
+    return spread(read_table(spark, folder, "estimate_rows"))
 
 
 def csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Uploaded CSV files, one row per upload with its raw bytes in ``content``."""
-    return read_table(spark, folder, "csv_uploads")
+    """Uploaded CSV files, one row per upload with its raw bytes in ``content``,
+    spread over the cores when the stored table has few row groups."""
+    return spread(read_table(spark, folder, "csv_uploads"))
 
 
 def column_dictionary(spark: SparkSession, folder: str) -> DataFrame:

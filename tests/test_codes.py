@@ -17,7 +17,10 @@ from strata.schema import STRATA
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def books(request, spark):
     folder = data(request.param)
-    rd = lambda t: [r.asDict() for r in spark.read.parquet(f"{folder}/{t}.parquet").collect()]
+
+    def rd(t):
+        return [r.asDict() for r in spark.read.parquet(f"{folder}/{t}.parquet").collect()]
+
     return folder, rd("estimate_rows"), rd("location_codes"), rd("measure_codes"), rd("stratum_codes")
 
 
