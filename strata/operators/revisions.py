@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import parse_double
 from strata.schema import ESTIMATE_KEY, LINE_KEY, VERSION_ORDER
+from strata.sources import snapshots
 
 DEFAULT_AS_OF = datetime(2020, 1, 1, tzinfo=timezone.utc)
 
@@ -106,3 +107,26 @@ def merge_into_current(current: DataFrame | None, ledger: DataFrame | None, batc
         F.max_by(F.struct(*cols), _version_order()).alias("_latest"), F.sum("n_versions").alias("n_versions")
     ).select(*ESTIMATE_KEY, "_latest.*", "n_versions")
     return kept.unionByName(merged), applied
+
+
+def merge_into_snapshot(spark: SparkSession, batch: DataFrame, target: str, version: int | None = None) -> int:
+    """Upsert ``batch`` into the snapshot table at ``target`` and return the version written.
+
+    ``target/current`` holds snapshot versions of the current-estimates table and
+    ``target/ledger`` the line keys applied, one partition per version. The merge reads
+    the newest state written before ``version`` (default: after the newest), so writing a
+    given version again, as a replayed micro-batch does, rebuilds the same snapshot.
+    """
+    current_root, ledger_root = f"{target}/current", f"{target}/ledger"
+    if version is None:
+        newest = snapshots.latest_version(spark, current_root)
+        version = 1 if newest is None else newest + 1
+    base = snapshots.latest_version(spark, current_root, below=version)
+    current = None if base is None else snapshots.read_version(spark, current_root, base)
+    ledger = None
+    if base is not None:
+        ledger = spark.read.parquet(ledger_root).where(F.col("epoch") < version).select(*LINE_KEY)
+    merged, applied = merge_into_current(current, ledger, batch)
+    snapshots.write_version(merged, current_root, version)
+    applied.write.mode("overwrite").parquet(f"{ledger_root}/epoch={version}")
+    return version

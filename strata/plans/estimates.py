@@ -178,7 +178,9 @@ def approx_heavy_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_sample_estimates(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    sample = stats.stratified_sample_estimates(_estimates(spark, folder), fraction, seed)
+    # Sampled straight from the scan: file splits and their row order are fixed for fixed
+    # input, so the same seed keeps the same rows (a repartition would reorder them).
+    sample = stats.stratified_sample_estimates(tables.read_table(spark, folder, "estimate_rows"), fraction, seed)
     return sample.select("batch_id", "line_no", "LocationDesc", "Data_Value", "Sample_Size")
 
 
@@ -262,6 +264,28 @@ def estimate_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.select(*ESTIMATE_KEY, "version", "batch_id", "line_no", "Data_Value", "valid_from", "valid_to", "is_current")
 
 
+def write_revision_history(spark: SparkSession, folder: str, out: str) -> None:
+    """Store the full version history (all 34 columns plus validity) under ``out``."""
+    revisions.revision_history(_estimates(spark, folder)).write.mode("overwrite").parquet(out)
+
+
+def write_code_checks(spark: SparkSession, folder: str, out: str) -> None:
+    """Store rows passing every code check unchanged under ``out/passed`` and the
+    quarantined rows, with their reasons, under ``out/quarantine``."""
+    checked = codes.validate_codes(_estimates(spark, folder), *_code_books(spark, folder))
+    checked.passed.write.mode("overwrite").parquet(f"{out}/passed")
+    checked.quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+
+
+def merge_batch_into_table(spark: SparkSession, batch: DataFrame, target: str, version: int | None = None) -> int:
+    """Upsert one batch of estimate rows into the current-estimates table at ``target``.
+
+    Returns the version written. Applying the same batch again, or batches in any
+    order, leaves the same current table (see ``revisions.merge_into_current``).
+    """
+    return revisions.merge_into_snapshot(spark, batch, target, version)
+
+
 def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.revision_changes(_estimates(spark, folder))
 

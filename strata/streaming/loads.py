@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.functions.text import parse_double, strip, text_key
-from strata.operators.revisions import merge_into_current
+from strata.operators.revisions import merge_into_snapshot
 from strata.operators.usage import weighted_mean
 from strata.schema import GENDER, LINE_KEY, REPORT_GENDERS, SIZE, STATE, VALUE
 from strata.sources import payloads, snapshots
@@ -69,19 +69,8 @@ def merge_current_estimates(stream: DataFrame, target: str, checkpoint: str) ->
     older version of an estimate never replaces a newer one because the newest version
     per key is chosen by load time, batch and line, not by arrival.
     """
-    current_root, ledger_root = f"{target}/current", f"{target}/ledger"
-
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        version = epoch_id + 1
-        base = snapshots.latest_version(spark, current_root, below=version)
-        current = None if base is None else snapshots.read_version(spark, current_root, base)
-        ledger = None
-        if base is not None:
-            ledger = spark.read.parquet(ledger_root).where(F.col("epoch") < version).select(*LINE_KEY)
-        merged, applied = merge_into_current(current, ledger, batch)
-        snapshots.write_version(merged, current_root, version)
-        applied.write.mode("overwrite").parquet(f"{ledger_root}/epoch={version}")
+        merge_into_snapshot(batch.sparkSession, batch, target, epoch_id + 1)
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
 

@@ -8,6 +8,13 @@ from strata.operators import revisions
 from strata.schema import ESTIMATE_KEY
 
 
+def _chunks(est, n: int = 4) -> list[list[int]]:
+    """Load batches in load order, grouped into ``n`` consecutive chunks."""
+    ids = sorted(r.batch_id for r in est.select("batch_id").distinct().collect())
+    size = -(-len(ids) // n)
+    return [ids[i:i + size] for i in range(0, len(ids), size)]
+
+
 def _rows(df):
     return [tuple(r) for r in df.select(*sorted(df.columns)).collect()]
 
@@ -15,11 +22,11 @@ def _rows(df):
 def test_merge_batches_in_any_order_equals_full_merge(spark):
     est = spark.read.parquet(data("sf0.001") + "/estimate_rows.parquet")
     want = _rows(revisions.latest_versions(est))
-    batch_ids = sorted(r.batch_id for r in est.select("batch_id").distinct().collect())
-    for order in (batch_ids, list(reversed(batch_ids))):
+    chunks = _chunks(est)
+    for order in (chunks, list(reversed(chunks))):
         current, ledger = None, None
-        for b in order[:4] + [order[0]] + order[4:]:  # the first batch is applied twice
-            batch = est.where(est.batch_id == b)
+        for ids in order[:2] + [order[0]] + order[2:]:  # the first chunk is applied twice
+            batch = est.where(est.batch_id.isin(ids))
             current, applied = revisions.merge_into_current(current, ledger, batch)
             ledger = applied if ledger is None else ledger.unionByName(applied)
             current = current.checkpoint()
@@ -48,3 +55,17 @@ def test_as_of_only_sees_earlier_loads(spark):
     want = revisions.latest_versions(est.where(est.loaded_at <= cut))
     ok, msg = same_rows(_rows(got), _rows(want))
     assert ok, msg
+
+
+def test_stored_table_upserts_are_idempotent(spark, tmp_path):
+    from strata.plans import estimates
+    from strata.sources import snapshots
+
+    est = spark.read.parquet(data("sf0.001") + "/estimate_rows.parquet")
+    target = str(tmp_path / "current")
+    chunks = _chunks(est)
+    for ids in chunks[::-1] + chunks[:1]:  # newest loads first, then one chunk again
+        estimates.merge_batch_into_table(spark, est.where(est.batch_id.isin(ids)), target)
+    got = snapshots.read_latest(spark, f"{target}/current")
+    ok, msg = same_rows(_rows(got), _rows(revisions.latest_versions(est)))
+    assert ok, msg
