@@ -82,10 +82,10 @@ def write_ingested_uploads(spark: SparkSession, folder: str, out: str) -> None:
     input_status(spark, folder).write.mode("overwrite").parquet(f"{out}/status")
 
 
-def analyze_survey_uploads(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def analyze_survey_uploads(spark: SparkSession, folder: str, k: int = 10, dialect: str = "plain") -> DataFrame:
     """The survey analysis per upload; uploads without kept lines get a zero total."""
     uploads = _uploads(spark, folder).select("upload_id")
-    rows = payloads.parse_payloads(_uploads(spark, folder)).rows
+    rows = payloads.parse_payloads(_uploads(spark, folder), dialect=dialect).rows
     return analysis.survey_figures(rows, ["upload_id"], k=k, groups=uploads)
 
 
@@ -101,6 +101,6 @@ def scan_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(files.file_upload_id().alias("upload_id"), "line")
 
 
-def analyze_survey_files(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+def analyze_survey_files(spark: SparkSession, path: str, k: int = 10, dialect: str = "plain") -> DataFrame:
     """The survey analysis over every file under ``path`` together, as one data set."""
-    return analysis.survey_figures(files.parse_files(spark, path).rows, k=k)
+    return analysis.survey_figures(files.parse_files(spark, path, dialect=dialect).rows, k=k)

@@ -8,13 +8,10 @@ dialect, which can move a line's value, size, gender or age.
 
 from __future__ import annotations
 
-import csv
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
+from strata.functions.csv_fields import quoted_split
 from strata.functions.text import strip
 from strata.schema import SURVEY_COLUMNS
 from strata.sources.payloads import data_lines, payload_lines
@@ -24,23 +21,6 @@ REPORT_FIELDS = [(3, "LocationDesc"), (11, "Data_Value"), (17, "Sample_Size"), (
 assert all(SURVEY_COLUMNS[i - 1] == name for i, name in REPORT_FIELDS)
 
 
-def _quoted_tokens(line: str) -> list[str]:
-    try:
-        return next(csv.reader([line]), [""])
-    except csv.Error:
-        return line.split(",")
-
-
-@F.pandas_udf(ArrayType(StringType()))
-def quoted_split(lines: pd.Series) -> pd.Series:
-    """Fields of each line under standard CSV quoting (an unclosed quote runs to the end).
-
-    Arrow-batched: one call per batch of lines, the per-line work is the standard
-    library's CSV tokenizer.
-    """
-    return lines.map(_quoted_tokens)
-
-
 def dialect_disagreement(uploads: DataFrame) -> DataFrame:
     """``(upload_id, pos, plain_fields, quoted_fields, differs)`` for every data line whose
     report fields differ between the dialects; ``differs`` lists them in field order."""

@@ -17,8 +17,10 @@ from collections.abc import Iterator, Mapping
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.schema import N_FIELDS
+from strata.functions.text import strip
+from strata.schema import N_FIELDS, SURVEY_COLUMNS
 from strata.sources.payloads import Parsed, bind_survey_columns, split_fields
 
 _LINE_SCHEMA = "file_name string, line string"
@@ -63,11 +65,42 @@ def file_upload_id(file_name: str = "file_name") -> F.Column:
     return F.regexp_extract(F.col(file_name), r"^([0-9]+)", 1).cast("bigint")
 
 
-def parse_files(spark: SparkSession, path: str, descriptions: Mapping[str, str] | None = None) -> Parsed:
+def read_quoted(spark: SparkSession, path: str) -> DataFrame:
+    """Survey rows of every file under ``path`` in the ``quoted`` dialect.
+
+    Spark's CSV reader with the 31-column positional schema and standard quoting (a
+    doubled quote inside a quoted field stands for one). It pads short lines with empty
+    fields and drops extra ones; values are stripped and never null.
+    """
+    schema = StructType([StructField(c, StringType()) for c in SURVEY_COLUMNS])
+    df = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("enforceSchema", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("recursiveFileLookup", True)
+        .csv(path)
+    )
+    return df.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        *[F.coalesce(strip(c), F.lit("")).alias(c) for c in SURVEY_COLUMNS],
+    )
+
+
+def parse_files(spark: SparkSession, path: str, descriptions: Mapping[str, str] | None = None, dialect: str = "plain") -> Parsed:
     """Survey rows of every file under ``path`` plus the rejected short lines.
 
     Rows carry ``file_name``; rejects carry ``file_name``, ``n_fields`` and the raw line.
+    The ``quoted`` dialect reads through Spark's CSV reader, which pads short lines, so
+    it rejects nothing.
     """
+    if dialect == "quoted":
+        rows = read_quoted(spark, path)
+        return Parsed(rows, rows.limit(0).select("file_name", F.lit(0).alias("n_fields"), F.lit("").alias("line")))
     lines = read_lines(spark, path)
     tokenized = split_fields(lines.withColumn("raw", F.col("line")))
     rows = bind_survey_columns(tokenized, descriptions, keep=("file_name",)).rows

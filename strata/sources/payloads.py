@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from strata.functions.csv_fields import quoted_split
 from strata.functions.partitioning import spread
 from strata.functions.text import strip
 from strata.schema import N_FIELDS, SURVEY_COLUMNS
@@ -72,12 +73,20 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return drop_header(lines).where(F.col("line") != "")
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``tokens`` (split at every comma, each stripped) and ``n_fields``.
+def split_fields(lines: DataFrame, dialect: str = "plain") -> DataFrame:
+    """Replace ``line`` by ``tokens`` (each stripped) and ``n_fields``.
 
-    Empty tokens, trailing ones included, are kept as empty strings.
+    ``plain`` (the survey job's own rule) splits at every comma, quotes being ordinary
+    characters; ``quoted`` reads standard CSV quoting. Empty tokens, trailing ones
+    included, are kept as empty strings.
     """
-    tokens = F.transform(F.split(F.col("line"), ",", -1), strip)
+    if dialect == "plain":
+        raw = F.split(F.col("line"), ",", -1)
+    elif dialect == "quoted":
+        raw = quoted_split(F.col("line"))
+    else:
+        raise ValueError(f"unknown CSV dialect {dialect!r}")
+    tokens = F.transform(raw, strip)
     return lines.withColumn("tokens", tokens).withColumn("n_fields", F.size("tokens").cast("int")).drop("line")
 
 
@@ -100,14 +109,14 @@ def bind_survey_columns(
     return Parsed(rows, rejects)
 
 
-def parse_payloads(uploads: DataFrame, descriptions: Mapping[str, str] | None = None) -> Parsed:
+def parse_payloads(uploads: DataFrame, descriptions: Mapping[str, str] | None = None, dialect: str = "plain") -> Parsed:
     """Survey rows of every upload as ``(upload_id, line_no, 31 fields)`` plus rejects.
 
     ``line_no`` counts every line from 1, header included. Rejects carry the raw line
     text and its field count.
     """
     lines = data_lines(payload_lines(uploads)).withColumn("line_no", F.col("pos") + 1).drop("pos")
-    tokenized = split_fields(lines.withColumn("raw", F.col("line")))
+    tokenized = split_fields(lines.withColumn("raw", F.col("line")), dialect)
     parsed = bind_survey_columns(tokenized, descriptions, keep=("upload_id", "line_no"))
     rejects = tokenized.where(F.col("n_fields") < N_FIELDS).select("upload_id", "line_no", "n_fields", F.col("raw").alias("line"))
     return Parsed(parsed.rows, rejects)

@@ -76,3 +76,18 @@ def test_parse_files_rejects_short_lines(spark, tmp_path):
     assert parsed.rows.count() == 1
     rejects = parsed.rejects.collect()
     assert [(r.n_fields, r.line) for r in rejects] == [(3, "1,2,3")]
+
+
+def test_quoted_dialect_keeps_quoted_commas(spark, tmp_path):
+    from tests_support_rows import golden_csv
+
+    text = golden_csv(measure='"a, b"')
+    path = _write(tmp_path / "quoted", {1: text.encode()})
+    plain = {r.section: r for r in uploads.analyze_survey_files(spark, path).collect() if r.section == "total"}
+    quoted = {r.section: r for r in uploads.analyze_survey_files(spark, path, dialect="quoted").collect() if r.section == "total"}
+    assert plain["total"].n_rows == 8 and quoted["total"].n_rows == 8
+    uploads_df = spark.createDataFrame([(1, bytearray(text.encode()))], "upload_id bigint, content binary")
+    q = payloads.parse_payloads(uploads_df, dialect="quoted").rows.collect()
+    p = payloads.parse_payloads(uploads_df).rows.collect()
+    assert q[0]["MeasureDesc"] == "a, b" and q[0]["Gender"] == "Male"
+    assert p[0]["MeasureDesc"] == '"a' and p[0]["Gender"] != "Male"
