@@ -99,8 +99,8 @@ def parse_files(spark: SparkSession, path: str, descriptions: Mapping[str, str]
     it rejects nothing.
     """
     if dialect == "quoted":
-        rows = read_quoted(spark, path)
-        return Parsed(rows, rows.limit(0).select("file_name", F.lit(0).alias("n_fields"), F.lit("").alias("line")))
+        no_rejects = spark.createDataFrame([], "file_name string, n_fields int, line string")
+        return Parsed(read_quoted(spark, path), no_rejects)
     lines = read_lines(spark, path)
     tokenized = split_fields(lines.withColumn("raw", F.col("line")))
     rows = bind_survey_columns(tokenized, descriptions, keep=("file_name",)).rows

@@ -70,7 +70,13 @@ def merge_current_estimates(stream: DataFrame, target: str, checkpoint: str) ->
     per key is chosen by load time, batch and line, not by arrival.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        merge_into_snapshot(batch.sparkSession, batch, target, epoch_id + 1)
+        # The micro-batch is read three times by the merge (new lines, touched keys,
+        # candidates); keep it for the duration of this epoch only.
+        batch.persist()
+        try:
+            merge_into_snapshot(batch.sparkSession, batch, target, epoch_id + 1)
+        finally:
+            batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
 
