@@ -5,21 +5,11 @@
 
 from __future__ import annotations
 
-import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
-
-sys.path.insert(0, str(Path(__file__).resolve().parent))
-
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data(name: str) -> str:
-    return f"{DATA_DIR.rstrip('/')}/{name}"
+from table_paths import data
 
 
 @pytest.fixture(scope="session")

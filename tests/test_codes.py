@@ -9,7 +9,7 @@ import pytest
 
 import brute
 from compare import same_rows
-from conftest import data
+from table_paths import data
 from strata.plans import estimates
 from strata.schema import STRATA
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from conftest import data
+from table_paths import data
 from strata.operators import cleaning, export
 from strata.schema import ESTIMATE_COLUMNS, SURVEY_COLUMNS
 

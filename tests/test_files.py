@@ -8,7 +8,7 @@ import pytest
 
 import brute
 from compare import same_rows
-from conftest import data
+from table_paths import data
 from strata.plans import analysis, uploads
 from strata.sources import files, payloads
 

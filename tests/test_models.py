@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import data
+from table_paths import data
 from strata.operators import models
 from strata.plans import estimates
 

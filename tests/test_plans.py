@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import data
+from table_paths import data
 from strata.plans import estimates, uploads
 
 

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from compare import same_rows
-from conftest import data
+from table_paths import data
 from strata.plans import estimates
 from strata.plans.reference import reference_sql
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from compare import same_rows
-from conftest import data
+from table_paths import data
 from strata.operators import revisions
 from strata.schema import ESTIMATE_KEY
 

@@ -7,7 +7,7 @@ import math
 import pytest
 
 import brute
-from conftest import data
+from table_paths import data
 from strata.plans import estimates
 from strata.schema import ESTIMATE_KEY
 

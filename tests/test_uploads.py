@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import brute
 from compare import same_rows
-from conftest import data
+from table_paths import data
 from strata.plans import uploads as jobs
 from strata.schema import SURVEY_COLUMNS
 
