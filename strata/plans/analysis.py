@@ -46,6 +46,7 @@ def survey_figures(
     group_by: Sequence[str] = (),
     k: int = 10,
     groups: DataFrame | None = None,
+    kept: str | None = None,
 ) -> DataFrame:
     """Counts and top-``k`` rankings of ``df``, optionally per group.
 
@@ -54,6 +55,11 @@ def survey_figures(
     get a total row even when it has no data row (its total is then 0, with no gender
     rows). Without ``group_by`` a single total row is always produced.
 
+    With ``kept`` naming a boolean column, ``df`` may also hold lines that are not survey
+    rows (a header, empty or short lines): they count only towards an extra ``lines``
+    row per group (rank 1, ``n_rows`` = all lines), so a caller that needs line counts
+    gets them from the same pass.
+
     Plan: one scan, one ``Expand`` into the three grouping sets, one partial-aggregated
     shuffle; each aggregated row is then turned into its output rows by one ``inline``
     generator, and a small window ranks the location and age groups. A one-row
@@ -68,7 +74,8 @@ def survey_figures(
         strip(GENDER).alias("_gender"),
         parse_double(VALUE).alias("_v"),
         parse_double(SIZE).alias("_w"),
-        F.lit(True).alias("_real"),
+        (F.lit(True) if kept is None else F.col(kept)).alias("_real"),
+        F.lit(True).alias("_line"),
     )
     if groups is not None:
         placeholder_of = groups.select(*group_by)
@@ -86,13 +93,15 @@ def survey_figures(
             F.lit(None).cast("double").alias("_v"),
             F.lit(None).cast("double").alias("_w"),
             F.lit(False).alias("_real"),
+            F.lit(False).alias("_line"),
         ))
 
-    clean = F.col("_v").isNotNull() & F.col("_w").isNotNull()
+    clean = F.col("_real") & F.col("_v").isNotNull() & F.col("_w").isNotNull()
     sets = [group_by + ["_state"], group_by + ["_age"], group_by]
     agg = base.groupingSets(sets, *group_by, "_state", "_age").agg(
         F.grouping_id().alias("_gid"),
         F.count_if("_real").alias("_n"),
+        F.count_if("_line").alias("_lines"),
         *[F.count_if(F.col("_real") & (F.col("_gender") == g)).alias(f"_g{i}") for i, g in enumerate(REPORT_GENDERS)],
         F.count_if(clean).alias("_n_clean"),
         F.sum(F.when(clean, F.col("_v") / 100 * F.col("_w"))).alias("_num"),
@@ -102,8 +111,12 @@ def survey_figures(
     none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
     total = _figure("total", 1, none_s, F.col("_n"), none_d)
     genders = [_figure("gender", i + 1, F.lit(g), F.col(f"_g{i}"), none_d) for i, g in enumerate(REPORT_GENDERS)]
-    with_genders = F.array(total, *genders)
-    totals = with_genders if groups is None else F.when(F.col("_n") > 0, with_genders).otherwise(F.array(total))
+    if kept is not None:
+        lines = _figure("lines", 1, none_s, F.col("_lines"), none_d)
+        with_genders, bare = F.array(total, *genders, lines), F.array(total, lines)
+    else:
+        with_genders, bare = F.array(total, *genders), F.array(total)
+    totals = with_genders if groups is None else F.when(F.col("_n") > 0, with_genders).otherwise(bare)
     usage = weighted_mean(F.col("_num"), F.col("_den"))
     mean = F.when(F.col("_gid") == _GID_STATE, F.array(_figure("state", 0, F.col("_state"), F.lit(None), usage))).otherwise(
         F.array(_figure("age", 0, F.col("_age"), F.lit(None), usage))

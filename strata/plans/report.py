@@ -35,8 +35,14 @@ def _ranked_lines(section: str) -> Column:
     return F.when(F.size(lines) == 0, F.array(F.lit("- "))).otherwise(lines)
 
 
-def report_lines(figures: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """``([group...,] line_no, line)`` for each report in the figures table."""
+def report_lines(figures: DataFrame, group_by: Sequence[str] = (), upload_messages: bool = False) -> DataFrame:
+    """``([group...,] line_no, line)`` for each report in the figures table.
+
+    With ``upload_messages`` the figures carry a ``lines`` row per group (all lines of an
+    upload): a group with no line reports only ``Uploaded CSV is empty.`` and one with a
+    single line only ``No data rows present in the CSV.``. Everything is decided in the
+    same per-report aggregation, so the figures are read once.
+    """
     group_by = list(group_by)
 
     def count_of(section: str, label: str | None = None) -> Column:
@@ -45,37 +51,36 @@ def report_lines(figures: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
             cond = cond & (F.col("label") == label)
         return F.coalesce(F.max(F.when(cond, F.col("n_rows"))), F.lit(0)).cast("string")
 
-    per_report = figures.groupBy(*group_by).agg(
-        F.concat(
-            F.array(
-                F.concat(F.lit("Number of rows in data set: "), count_of("total")),
-                *[F.concat(F.lit(f"- {g} gender count: "), count_of("gender", g)) for g in REPORT_GENDERS],
-                F.lit("    "),
-                F.lit(STATE_HEADING),
-            ),
-            _ranked_lines("state"),
-            F.array(F.lit(""), F.lit(AGE_HEADING)),
-            _ranked_lines("age"),
-        ).alias("_lines")
+    report = F.concat(
+        F.array(
+            F.concat(F.lit("Number of rows in data set: "), count_of("total")),
+            *[F.concat(F.lit(f"- {g} gender count: "), count_of("gender", g)) for g in REPORT_GENDERS],
+            F.lit("    "),
+            F.lit(STATE_HEADING),
+        ),
+        _ranked_lines("state"),
+        F.array(F.lit(""), F.lit(AGE_HEADING)),
+        _ranked_lines("age"),
     )
+    if upload_messages:
+        n_lines = F.max(F.when(F.col("section") == "lines", F.col("n_rows")))
+        report = (
+            F.when(n_lines == 0, F.array(F.lit(EMPTY_UPLOAD)))
+            .when(n_lines == 1, F.array(F.lit(NO_DATA_ROWS)))
+            .otherwise(report)
+        )
+    per_report = figures.groupBy(*group_by).agg(report.alias("_lines"))
     return per_report.select(*group_by, F.posexplode("_lines").alias("_pos", "line")).select(
         *group_by, (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
 
 
-def upload_report_lines(figures: DataFrame, status: DataFrame) -> DataFrame:
+def upload_report_lines(figures: DataFrame) -> DataFrame:
     """Per-upload report lines, with the fixed messages for empty and header-only uploads.
 
-    ``status`` is the per-upload table of ``strata.sources.payloads.input_status``.
+    ``figures`` must carry the per-upload ``lines`` rows of ``survey_figures(kept=...)``.
     """
-    ok = status.where(F.col("status") == "ok").select("upload_id")
-    reports = report_lines(figures.join(ok, "upload_id", "left_semi"), ["upload_id"])
-    messages = status.where(F.col("status") != "ok").select(
-        "upload_id",
-        F.lit(1).alias("line_no"),
-        F.when(F.col("status") == "empty", F.lit(EMPTY_UPLOAD)).otherwise(F.lit(NO_DATA_ROWS)).alias("line"),
-    )
-    return reports.unionByName(messages)
+    return report_lines(figures, ["upload_id"], upload_messages=True)
 
 
 def report_text(lines: DataFrame) -> str:

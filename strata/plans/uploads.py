@@ -82,16 +82,22 @@ def write_ingested_uploads(spark: SparkSession, folder: str, out: str) -> None:
     input_status(spark, folder).write.mode("overwrite").parquet(f"{out}/status")
 
 
+def upload_figures(spark: SparkSession, folder: str, k: int = 10, dialect: str = "plain") -> DataFrame:
+    """Per-upload figures plus a ``lines`` row (all lines) per upload, from one pass over
+    the payloads; uploads without any line get a zero total from a placeholder row."""
+    ups = _uploads(spark, folder)
+    rows = payloads.all_lines_as_rows(ups, dialect)
+    return analysis.survey_figures(rows, ["upload_id"], k=k, groups=ups.select("upload_id"), kept="_kept")
+
+
 def analyze_survey_uploads(spark: SparkSession, folder: str, k: int = 10, dialect: str = "plain") -> DataFrame:
     """The survey analysis per upload; uploads without kept lines get a zero total."""
-    uploads = _uploads(spark, folder).select("upload_id")
-    rows = payloads.parse_payloads(_uploads(spark, folder), dialect=dialect).rows
-    return analysis.survey_figures(rows, ["upload_id"], k=k, groups=uploads)
+    return upload_figures(spark, folder, k, dialect).where(F.col("section") != "lines")
 
 
 def summary_report_per_upload(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    figures = analyze_survey_uploads(spark, folder, k)
-    return report.upload_report_lines(figures, input_status(spark, folder))
+    """The report per upload, or the fixed message for an empty or header-only upload."""
+    return report.upload_report_lines(upload_figures(spark, folder, k))
 
 
 def scan_csv_files(spark: SparkSession, path: str) -> DataFrame:

@@ -109,6 +109,19 @@ def bind_survey_columns(
     return Parsed(rows, rejects)
 
 
+def all_lines_as_rows(uploads: DataFrame, dialect: str = "plain") -> DataFrame:
+    """Every line of every upload bound to the survey columns, with ``_kept`` true for
+    the lines the analysis keeps (after the first, not empty, at least 31 fields).
+
+    Lines that are not kept carry whatever fields they have (missing ones null); they
+    let a single pass over the payloads count lines as well as analyse rows.
+    """
+    tokenized = split_fields(payload_lines(uploads), dialect)
+    kept = (F.col("pos") > 0) & (F.col("n_fields") >= N_FIELDS)
+    cols = [F.get("tokens", i).alias(name) for i, name in enumerate(SURVEY_COLUMNS)]
+    return tokenized.select("upload_id", "pos", *cols, kept.alias("_kept"))
+
+
 def parse_payloads(uploads: DataFrame, descriptions: Mapping[str, str] | None = None, dialect: str = "plain") -> Parsed:
     """Survey rows of every upload as ``(upload_id, line_no, 31 fields)`` plus rejects.
 
