@@ -142,3 +142,15 @@ def test_reports_per_upload_written_one_file_each(spark, tmp_path):
     report.write_reports_by(lines, "upload_id", out)
     folders = [p for p in Path(out).iterdir() if p.name.startswith("upload_id=")]
     assert len(folders) == lines.select("upload_id").distinct().count()
+
+
+def test_padded_labels_count_and_empty_key_forms_a_group(spark):
+    # Made-up lines: a tab and a no-break space around the gender, and no location name.
+    rows = [
+        "2020,,Ohio,,,,,,,,20,,,,,,100,\\tMale\\u00a0,,All Ages,,,,,,,,,,,",
+        "2020,,,,,,,,,,30,,,,,,100,Female,,All Ages,,,,,,,,,,,",
+    ]
+    text = "\n".join([HEADER, *rows]).encode().decode("unicode_escape")
+    got = _report_of(spark, text)
+    assert got[1] == "- Male gender count: 1" and got[2] == "- Female gender count: 1"
+    assert "- : 30.0%" in got[6:8] and "- Ohio: 20.0%" in got[6:8]
