@@ -126,10 +126,20 @@ def survey_figures(
         *group_by, F.inline(F.when(F.col("_gid") == _GID_TOTAL, totals).otherwise(mean))
     )
 
-    order = Window.partitionBy(*group_by, "section").orderBy(F.col("usage").desc_nulls_last(), F.col("label").asc())
-    ranked_section = F.col("section").isin(*_RANKED)
-    ranked = rows.withColumn("rank", F.when(ranked_section, F.row_number().over(order)).otherwise(F.col("rank")).cast("int"))
-    return ranked.where(~ranked_section | (F.col("rank") <= k)).select(*group_by, *FIGURE_COLUMNS)
+    # One window ranks every figure row: location and age groups by usage, then label;
+    # total and gender rows by their fixed order (their usage is null). With k at least
+    # the number of gender rows a plain rank filter applies, which Spark plans as a
+    # partial top-k (WindowGroupLimit) before the shuffle.
+    order = Window.partitionBy(*group_by, "section").orderBy(
+        F.col("usage").desc_nulls_last(), F.col("_fixed").asc_nulls_last(), F.col("label").asc()
+    )
+    fixed = F.when(F.col("section").isin(*_RANKED), F.lit(None)).otherwise(F.col("rank"))
+    ranked = rows.withColumn("_fixed", fixed).withColumn("rank", F.row_number().over(order).cast("int"))
+    if k >= len(REPORT_GENDERS):
+        kept_rows = ranked.where(F.col("rank") <= k)
+    else:
+        kept_rows = ranked.where(~F.col("section").isin(*_RANKED) | (F.col("rank") <= k))
+    return kept_rows.select(*group_by, *FIGURE_COLUMNS)
 
 
 def analyze_survey(estimates: DataFrame, k: int = 10) -> DataFrame:
