@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import is_finite, parse_double, text_key
@@ -98,13 +98,13 @@ def approx_heavy_locations(df: DataFrame, share: float = 0.05) -> DataFrame:
     """Locations holding at least ``share`` of all rows, with their row counts.
 
     Counts per location are aggregated partially on the map side (one row per location
-    and task), so the counts are exact at the cost of a tiny shuffle; the total comes
-    from the same aggregate.
+    and task), so the counts are exact at the cost of a tiny shuffle. The per-location
+    table is checkpointed once; the total is its sum, a single number.
     """
-    per_loc = df.groupBy(text_key(STATE).alias(STATE)).agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = F.sum("approx_rows").over(Window.partitionBy())
-    with_total = per_loc.withColumn("_n", total)
-    return with_total.where(F.col("approx_rows") >= F.lit(share) * F.col("_n")).select(STATE, "approx_rows")
+    workspace.shared_dir(df.sparkSession)
+    per_loc = df.groupBy(text_key(STATE).alias(STATE)).agg(F.count(F.lit(1)).alias("approx_rows")).checkpoint(eager=True)
+    total = per_loc.agg(F.coalesce(F.sum("approx_rows"), F.lit(0))).first()[0]
+    return per_loc.where(F.col("approx_rows") >= F.lit(share * total))
 
 
 def stratified_sample_estimates(df: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:

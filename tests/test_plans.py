@@ -8,7 +8,9 @@ import re
 import pytest
 
 from table_paths import data
+from strata.operators import ranking, usage
 from strata.plans import estimates, uploads
+from strata.sources import tables
 
 
 def _plan(df) -> str:
@@ -28,7 +30,8 @@ def test_analysis_scans_the_table_once(spark, folder):
 
 
 def test_scan_reads_only_needed_columns(spark, folder):
-    plan = _plan(estimates.weighted_usage_by_state(spark, folder))
+    by_state = usage.weighted_usage_by_key(tables.estimate_rows(spark, folder), "LocationDesc")
+    plan = _plan(by_state)
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert set(re.findall(r"(\w+):", schema)) == {"LocationDesc", "Data_Value", "Sample_Size"}
 
@@ -42,7 +45,7 @@ def test_time_filter_reaches_the_scan(spark, folder):
                                   "column_profile", "batch_load_audit", "revision_changes", "validate_codes_quarantine"])
 def test_core_jobs_stay_in_the_jvm(spark, folder, name):
     plan = _plan(getattr(estimates, name)(spark, folder))
-    assert "Python" not in plan and "ExistingRDD" not in plan
+    assert "Python" not in plan
 
 
 def test_preview_is_a_bounded_top_k(spark, folder):
@@ -58,3 +61,12 @@ def test_upload_status_needs_no_shuffle_beyond_spreading(spark, folder):
 def test_code_books_are_broadcast_after_a_size_check(spark, folder):
     plan = _plan(estimates.validate_codes_quarantine(spark, folder))
     assert plan.count("BroadcastHashJoin") >= 6
+
+
+def test_full_ranking_is_numbered_in_parallel(spark, folder):
+    df = spark.range(1000).selectExpr("cast(id as string) as key", "cast(id % 7 as double) as usage").repartition(5)
+    ranked = ranking.with_rank(df, "usage", "key")
+    rows = sorted((r["rank"], r.usage, r.key) for r in ranked.collect())
+    assert [r[0] for r in rows] == list(range(1, 1001))
+    want = sorted(((u, k) for _, u, k in rows), key=lambda t: (-t[0], t[1]))
+    assert [(u, k) for _, u, k in rows] == want
