@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import is_finite, parse_double, text_key
 from strata.operators.usage import V, W, clean_measures, weighted_mean
-from strata.plans import workspace
+from strata.sources import workspace
 from strata.schema import LINE_KEY, STATE, VALUE
 
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.plans import workspace
+from strata.sources import workspace
 
 
 def usage_order(usage: str, key: str) -> list[Column]:

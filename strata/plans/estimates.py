@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import cleaning, codes, counts, export, models, quality, ranking, revisions, stats, trends, usage
-from strata.plans import analysis, report, workspace
+from strata.plans import analysis, report
 from strata.schema import AGE, ESTIMATE_KEY, LINEAGE_COLUMNS, STATE, USAGE
-from strata.sources import tables
+from strata.sources import tables, workspace
 
 ESTIMATE_VIEW = ["batch_id", "line_no", "loaded_at", "LocationDesc", "Data_Value", "Sample_Size", "Gender", "Age"]
 CURRENT_VIEW = ESTIMATE_KEY + ["batch_id", "line_no", "loaded_at", "Data_Value"]

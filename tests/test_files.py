@@ -79,7 +79,7 @@ def test_parse_files_rejects_short_lines(spark, tmp_path):
 
 
 def test_quoted_dialect_keeps_quoted_commas(spark, tmp_path):
-    from tests_support_rows import golden_csv
+    from survey_text import golden_csv
 
     text = golden_csv(measure='"a, b"')
     path = _write(tmp_path / "quoted", {1: text.encode()})
