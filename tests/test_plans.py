@@ -70,3 +70,17 @@ def test_full_ranking_is_numbered_in_parallel(spark, folder):
     assert [r[0] for r in rows] == list(range(1, 1001))
     want = sorted(((u, k) for _, u, k in rows), key=lambda t: (-t[0], t[1]))
     assert [(u, k) for _, u, k in rows] == want
+
+
+def test_report_top_k_is_partial_before_the_shuffle(spark, folder):
+    plan = _plan(estimates.analyze_survey(spark, folder))
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_wide_scans_are_not_repartitioned(spark):
+    from strata.functions.partitioning import spread
+
+    wide = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
