@@ -10,9 +10,10 @@ reach the bound:
    that share such an n-gram, with sizes that allow the bound, are candidates.
 4. Blocks of candidate pairs are multiplied: the overlaps are counted for a whole Arrow batch of sparse rows.
 
-Candidates are first compared with one leader per n-gram, the document with the fewest n-grams of its own, which unites large
-groups of near copies along few pairs. Then all remaining pairs between different components are compared, so no link
-between components is missed.
+Candidates are first compared with one leader per n-gram, the document with the fewest n-grams of its own, which unites
+large groups of near copies along few pairs. Where a leading n-gram still stands in several components, the documents
+that it connects are multiplied with each other in square blocks of bounded size, so no link between components is
+missed. A block returns one link for each document that it joins to others, not all pairs.
 
 Words are runs of characters other than ASCII white space, with A to Z in lower case. A document with fewer than n words has all of them as its only
 n-gram. Null and wordless texts have no n-grams and no links. Rows with a null key are not linked either. N-grams are compared by 64-bit hashes.
@@ -31,6 +32,9 @@ from strata.llm.components import connected_components, stored
 from strata.llm.flat_text import mixed, text_chunks, window_hashes, window_starts, words
 from strata.llm.hash_exchange import NO_KEY, bucket_of, by_group, joined, key_column, pack_short, part_count, runs, short, unpack_short
 
+BLOCK_DOCUMENTS = 500
+COLUMNS = 8192
+
 
 def text_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-gram hashes of each text, sorted, one text after the other; and the offsets of the texts."""
@@ -133,6 +137,52 @@ def _links(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     return counted.where(F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * percent).select("a", "b")
 
 
+def _multiply(table: pa.Table, percent: int) -> pa.Table:
+    """Links among the documents of one block, as a star around the smallest key of each group that they join.
+
+    The rows of the sparse incidence matrix are multiplied with each other in slices of columns, which adds up the overlaps."""
+    keys, packed = table["key"].to_numpy(), table["ngrams"].to_pylist()
+    sizes = np.array([len(p) // 8 for p in packed])
+    ngrams, column = np.unique(np.frombuffer(b"".join(packed), dtype="<u8"), return_inverse=True)
+    row = np.repeat(np.arange(len(keys)), sizes)
+    shared = np.bincount(column, minlength=len(ngrams)) > 1  # others add nothing to an overlap
+    number = np.cumsum(shared) - 1
+    row, column = row[shared[column]], number[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap = np.zeros((len(keys), len(keys)), dtype=np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, (start, start + COLUMNS))
+        part = np.zeros((len(keys), COLUMNS), dtype=np.float32)
+        part[row[a:b], column[a:b] - start] = 1
+        overlap += part @ part.T
+    overlap = overlap.astype(np.float64)
+    linked = overlap * 100 >= (sizes[:, None] + sizes - overlap) * percent
+    np.fill_diagonal(linked, True)
+    group = np.argsort(np.argsort(keys))
+    while True:  # the least rank that links lead to
+        least = np.where(linked, group, len(keys)).min(axis=1)
+        least = least[np.argsort(keys)][least]
+        if (least == group).all():
+            break
+        group = least
+    first = np.sort(keys)[group]
+    joins = first != keys
+    return pa.table({"a": keys[joins], "b": first[joins]})
+
+
+def _links_between(leading: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links among documents that leading n-grams (columns ngram and key) connect; enough of them to join whatever is linked."""
+    least = leading.groupBy("ngram").agg(F.min("key").alias("b"))
+    clusters = connected_components(leading.join(least, "ngram").select(F.col("key").alias("a"), "b")).select(F.col("node").alias("key"), F.col("component").alias("cluster"))
+    sides = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("sides"))
+    dealt = documents.select("key", "ngrams").join(clusters.join(sides, "cluster"), "key").withColumn("side", F.pmod(F.xxhash64("key"), F.col("sides")).cast("int"))
+    # every pair of sides meets in one block
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+    blocks = dealt.select("cluster", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "key", "ngrams")
+    return blocks.groupBy("cluster", "low", "high").applyInArrow(lambda table: _multiply(table, percent), "a bigint, b bigint")
+
+
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
@@ -154,10 +204,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", *, n
     joined_up = connected_components(near).withColumnRenamed("node", "key")
     placed = leading.join(joined_up, "key", "left").withColumn("component", F.coalesce("component", "key"))
     open_ngrams = placed.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("ngram")
-    placed = stored(placed.join(open_ngrams, "ngram", "left_semi").select("ngram", "key", "size", "component"), "leading")
-    one, two = (placed.select("ngram", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "component"))) for side in ("a", "b"))
-    across = one.join(two, "ngram").where((F.col("key_a") < F.col("key_b")) & (F.col("component_a") != F.col("component_b")) & _sizes_fit(F.col("size_a"), F.col("size_b"), percent))
-    more = _links(across.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct(), single, percent)
+    placed = stored(placed.join(open_ngrams, "ngram", "left_semi").select("ngram", "key", "component"), "leading")
+    more = _links_between(placed, single, percent)
     components = connected_components(near.unionByName(more)).withColumnRenamed("node", "class")
     classes = classes.join(components, "class", "left").select("digest", "size", F.coalesce("component", "class").alias("component"))
     own = measured.select("key", "size", F.when(F.col("key") != NO_KEY, F.col("digest")).alias("digest"))
