@@ -1,8 +1,8 @@
 """Checks of the landing table against the code books: stratum labels, location
 names, codes, coverage of the expected grid and map points.
 
-The code books are small, fixed dimension tables. They are joined with a broadcast
-only after their size is checked (``bounded_broadcast``); the large side is always
+The code books are small, fixed dimension tables. Spark broadcasts them in joins
+as long as they are small, by its own check of their size; the large side is always
 aggregated to distinct values first, so Python (used only for Unicode normalisation)
 sees one row per distinct name, never the raw rows.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from strata.functions.joins import bounded_broadcast
 from strata.functions.text import WHITE_SPACE, fold_label, strip, text_key
 from strata.schema import LINE_KEY, STATE, STRATA
 
@@ -34,7 +33,7 @@ def label_variant_audit(df: DataFrame, strata_codes: DataFrame) -> DataFrame:
         .groupBy("dimension", "stored")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    labels = bounded_broadcast(strata_codes.select(F.col("category").alias("dimension"), F.col("label")))
+    labels = strata_codes.select(F.col("category").alias("dimension"), F.col("label"))
     variants = stored.join(labels, (stored["dimension"] == labels["dimension"]) & (stored["stored"] == labels["label"]), "left_anti")
     folded = labels.select("dimension", F.col("label").alias("canonical"), fold_label("label").alias("_fold"))
     return (
@@ -64,10 +63,8 @@ def location_reconciliation(df: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy(F.col(STATE).alias("stored"), strip("LocationAbbr").alias("_abbr"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    book = bounded_broadcast(
-        locations.select(F.col("LocationAbbr").alias("matched_abbr"), F.col("LocationDesc").alias("canonical"))
-        .withColumn("_fold", unicode_fold("canonical"))
-    )
+    book = locations.select(F.col("LocationAbbr").alias("matched_abbr"), F.col("LocationDesc").alias("canonical"))
+    book = book.withColumn("_fold", unicode_fold("canonical"))
     joined = per_pair.withColumn("_fold", unicode_fold("stored")).join(book, "_fold", "left").drop("_fold")
     mismatch = F.col("matched_abbr").isNotNull() & ~F.equal_null(F.col("_abbr"), F.col("matched_abbr"))
     return joined.groupBy("stored", "matched_abbr", "canonical").agg(
@@ -81,11 +78,9 @@ def location_reconciliation(df: DataFrame, locations: DataFrame) -> DataFrame:
 
 def _codes_failing(df: DataFrame, locations: DataFrame, measures: DataFrame, strata_codes: DataFrame) -> DataFrame:
     """The rows with a ``reasons`` array naming every column whose code is unknown."""
-    loc = bounded_broadcast(locations.select(F.col("LocationAbbr").alias("_loc_ok")))
-    meas = bounded_broadcast(
-        measures.select(F.col("SubMeasureID").alias("_sub_ok"), F.col("MeasureId").alias("_book_mid"))
-    )
-    strata_book = bounded_broadcast(strata_codes.select("StratificationID", "category"))
+    loc = locations.select(F.col("LocationAbbr").alias("_loc_ok"))
+    meas = measures.select(F.col("SubMeasureID").alias("_sub_ok"), F.col("MeasureId").alias("_book_mid"))
+    strata_book = strata_codes.select("StratificationID", "category")
     out = (
         df.withColumn("_abbr", strip("LocationAbbr"))
         .withColumn("_sub", strip("SubMeasureID"))
@@ -181,9 +176,7 @@ def parse_geolocation(df: DataFrame, locations: DataFrame, tolerance: float = 1e
     counted = points.groupBy(
         "LocationAbbr", F.col("_lat").cast("double").alias("latitude"), F.col("_lon").cast("double").alias("longitude")
     ).agg(F.count(F.lit(1)).alias("n_rows"))
-    book = bounded_broadcast(
-        locations.select(F.col("LocationAbbr").alias("_abbr"), F.col("latitude").alias("_blat"), F.col("longitude").alias("_blon"))
-    )
+    book = locations.select(F.col("LocationAbbr").alias("_abbr"), F.col("latitude").alias("_blat"), F.col("longitude").alias("_blon"))
     near = (F.abs(F.col("latitude") - F.col("_blat")) <= tolerance) & (F.abs(F.col("longitude") - F.col("_blon")) <= tolerance)
     return counted.join(book, F.col("LocationAbbr") == F.col("_abbr"), "left").select(
         "LocationAbbr", "latitude", "longitude", "n_rows", F.coalesce(near, F.lit(False)).alias("in_codebook")

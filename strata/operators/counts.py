@@ -42,14 +42,14 @@ def year_gender_counts(df: DataFrame) -> DataFrame:
 def count_by_gender_normalized(df: DataFrame, strata_codes: DataFrame) -> DataFrame:
     """Gender counts after folding case and white space; the rest counted as ``unmatched``.
 
-    The code book's Gender labels are few and fixed, so they are broadcast; the raw rows
+    The code book's Gender labels are few and fixed, so Spark broadcasts them; the raw rows
     are counted by folded label in one partial-aggregated shuffle.
     """
     labels = strata_codes.where(F.col("category") == "Gender").select(
         F.col("label").alias("gender"), fold_label("label").alias("_fold")
     )
     folded = df.groupBy(fold_label(GENDER).alias("_fold")).agg(F.count(F.lit(1)).alias("_n"))
-    matched = folded.join(F.broadcast(labels), "_fold", "left")
+    matched = folded.join(labels, "_fold", "left")
     per_label = matched.groupBy(F.coalesce("gender", F.lit("unmatched")).alias("gender")).agg(
         F.sum("_n").alias("_n")
     )

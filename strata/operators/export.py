@@ -7,22 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.schema import ESTIMATE_COLUMNS, LINEAGE_COLUMNS, SURVEY_COLUMNS
+from strata.schema import ESTIMATE_COLUMNS, LINE_KEY, LINEAGE_COLUMNS, SURVEY_COLUMNS
 
 # Quoting shared by writer and reader: fields holding a comma, a quote or a line break
 # are enclosed in double quotes, with inner quotes doubled.
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
+FILES_PER_YEAR = 8
+
+
+def by_year(df: DataFrame) -> DataFrame:
+    """``df`` with a copy of YEAR to partition stored files by, spread for writing them."""
+    return df.withColumn("year_folder", F.col("YEAR")).repartition(
+        "year_folder", F.pmod(F.xxhash64(*LINE_KEY), F.lit(FILES_PER_YEAR))
+    )
+
+
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write the 31 survey fields then the lineage, as CSV folders ``YEAR=<value>``.
+    """Write the 31 survey fields then the lineage, as CSV folders ``year_folder=<value>``.
+
+    YEAR itself stays in the files, so an empty one is read back as written. Rows are dealt
+    out by year and line, which keeps the files of a year few and a heavy year split.
 
     Surrounding white space is kept (Spark trims it on write by default); null fields are
     written empty; each file starts with a header line.
     """
-    layout = [c for c in SURVEY_COLUMNS if c != "YEAR"] + LINEAGE_COLUMNS + ["YEAR"]
     (
-        df.select(*layout)
+        by_year(df.select(*SURVEY_COLUMNS, *LINEAGE_COLUMNS))
         .write.mode("overwrite")
         .options(**_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
@@ -30,16 +42,14 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .partitionBy("YEAR")
+        .partitionBy("year_folder")
         .csv(path)
     )
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back: texts as written, empty and null fields as ``""``."""
-    fields = [StructField(c, StringType()) for c in SURVEY_COLUMNS if c != "YEAR"]
-    fields += [StructField("batch_id", StringType()), StructField("line_no", StringType()),
-               StructField("loaded_at", StringType()), StructField("YEAR", StringType())]
+    fields = [StructField(c, StringType()) for c in [*SURVEY_COLUMNS, "batch_id", "line_no", "loaded_at"]]
     df = (
         spark.read.options(**_CSV_OPTIONS)
         .option("multiLine", "true")

@@ -46,10 +46,15 @@ def cluster_locations(profiles: DataFrame, k: int = 5, seed: int = 1, max_iter:
     # Lloyd's iterations each read the input: cut the lineage so they re-read one small
     # checkpointed table instead of re-running the scan and aggregation.
     profiles = profiles.checkpoint(eager=True)
+    if profiles.isEmpty():
+        return profiles.select(STATE, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     data = profiles.select(STATE, array_to_vector("profile").alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(data)
+    while model.summary.numIter >= max_iter:  # not at its fixed point yet
+        max_iter *= 4
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(data)
     assigned = model.transform(data).select(STATE, F.col("prediction").cast("int").alias("cluster"), vector_to_array("features").alias("x"))
-    n = len(profiles.first()["profile"]) if profiles.take(1) else 0
+    n = len(profiles.first()["profile"])
     centroids = assigned.groupBy("cluster").agg(
         F.array(*[F.avg(F.col("x")[i]) for i in range(n)]).alias("c")
     )
@@ -91,8 +96,16 @@ def _trainable(v: F.Column) -> F.Column:
 
 def _level_means(train: DataFrame) -> DataFrame:
     """Mean training value for every back-off level in one grouping-sets aggregate:
-    one pass over the training rows and one shuffle, partial-aggregated per task."""
-    return train.groupingSets(BACKOFF_LEVELS, *FEATURES).agg(F.grouping_id().alias("_gid"), F.avg("v").alias("_m"))
+    one pass over the training rows and one shuffle, partial-aggregated per task. The means
+    are joined once per level, so they are checkpointed."""
+    means = train.groupingSets(BACKOFF_LEVELS, *FEATURES).agg(F.grouping_id().alias("_gid"), F.avg("v").alias("_m"))
+    return means.checkpoint(eager=True)
+
+
+def _overall_mean(train: DataFrame) -> float:
+    """What an item without any training row is predicted as; the middle of the scale if there is none at all."""
+    mean = train.agg(F.avg("v")).first()[0]
+    return 50.0 if mean is None else mean
 
 
 def _gid(level: list[str]) -> int:
@@ -108,7 +121,7 @@ def _backoff_predict(train: DataFrame, targets: DataFrame) -> DataFrame:
     for i, level in enumerate(BACKOFF_LEVELS):
         level_means = means.where(F.col("_gid") == _gid(level)).select(*level, F.col("_m").alias(f"_m{i}"))
         out = out.join(level_means, level, "left")
-    pred = F.coalesce(*[F.col(f"_m{i}") for i in range(len(BACKOFF_LEVELS))])
+    pred = F.coalesce(*[F.col(f"_m{i}") for i in range(len(BACKOFF_LEVELS))], F.lit(_overall_mean(train)))
     return out.withColumn("predicted", F.least(F.greatest(pred, F.lit(0.0)), F.lit(100.0))).drop(
         *[f"_m{i}" for i in range(len(BACKOFF_LEVELS))]
     )
@@ -131,9 +144,6 @@ def imputation_quality(df: DataFrame) -> DataFrame:
     scored = _backoff_predict(train, held).join(baseline, "SubMeasureID", "left")
     return scored.agg(
         F.avg(F.abs(F.col("predicted") - F.col("v"))).alias("mae_model"),
-        F.avg(F.abs(F.coalesce("_base", F.lit(50.0)) - F.col("v"))).alias("mae_baseline"),
+        F.avg(F.abs(F.coalesce("_base", F.lit(_overall_mean(train))) - F.col("v"))).alias("mae_baseline"),
         F.count(F.lit(1)).alias("n_held_out"),
     )
-
-
-

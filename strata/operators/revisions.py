@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import parse_double
+from strata.functions.text import is_finite, parse_double
 from strata.schema import ESTIMATE_KEY, LINE_KEY, VERSION_ORDER
 from strata.sources import snapshots
 
@@ -81,6 +81,27 @@ def revision_changes(df: DataFrame) -> DataFrame:
     return changed.withColumn("delta", parse_double("new_value") - parse_double("old_value")).drop("_version")
 
 
+def significant_changes(df: DataFrame, z_bound: float = 1.959964) -> DataFrame:
+    """Changes of each current estimate from its counterpart of the year before, with the
+    difference in units of both standard errors: real changes lie beyond ``z_bound``.
+
+    Only estimates with a finite value, a finite positive standard error and a four-digit
+    YEAR count. After the latest version is taken, a group of the window holds one row per year.
+    """
+    v, se = parse_double("Data_Value"), parse_double("Data_Value_Std_Err")
+    current = latest_versions(df.select(*ESTIMATE_KEY, *LINE_KEY, "loaded_at", "Data_Value", "Data_Value_Std_Err"))
+    counted = current.select(*ESTIMATE_KEY, v.alias("value"), se.alias("_se")).where(
+        is_finite(F.col("value")) & is_finite(F.col("_se")) & (F.col("_se") > 0) & F.col("YEAR").rlike(r"\A[0-9]{4}\z")
+    )
+    year = F.col("YEAR").cast("int")
+    w = Window.partitionBy(*[c for c in ESTIMATE_KEY if c != "YEAR"]).orderBy(year)
+    before = [F.lag(c).over(w).alias(name) for c, name in ((year, "_year"), (F.col("value"), "prev_value"), (F.col("_se"), "_prev_se"))]
+    paired = counted.select("*", *before).where(F.col("_year") == year - 1)
+    z = (F.col("value") - F.col("prev_value")) / F.sqrt(F.col("_se") * F.col("_se") + F.col("_prev_se") * F.col("_prev_se"))
+    direction = F.when(F.col("z") > z_bound, "up").when(F.col("z") < -z_bound, "down").otherwise("none")
+    return paired.withColumn("z", z).select(*ESTIMATE_KEY, "value", "prev_value", "z", direction.alias("direction"))
+
+
 def merge_into_current(current: DataFrame | None, ledger: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert a batch of estimate rows into the current-estimates table.
 
@@ -127,6 +148,8 @@ def merge_into_snapshot(spark: SparkSession, batch: DataFrame, target: str, vers
     if base is not None:
         ledger = spark.read.parquet(ledger_root).where(F.col("epoch") < version).select(*LINE_KEY)
     merged, applied = merge_into_current(current, ledger, batch)
-    snapshots.write_version(merged, current_root, version)
+    # The ledger goes first: after a stop between the two writes the next merge takes the same
+    # version again and doesn't look at its entries, so no line is counted twice or left out.
     applied.write.mode("overwrite").parquet(f"{ledger_root}/epoch={version}")
+    snapshots.write_version(merged, current_root, version)
     return version

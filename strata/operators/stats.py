@@ -109,8 +109,13 @@ def approx_heavy_locations(df: DataFrame, share: float = 0.05) -> DataFrame:
 
 def stratified_sample_estimates(df: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Each row kept independently with probability ``fraction`` (repeats drawn
-    separately); the same seed and input give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    separately); the same seed and input give the same rows.
+
+    The draw is a hash of the row's place in its stored file, so it doesn't depend on how
+    the files are split over tasks. ``df`` must come from stored files.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1_000_000_007)) < F.lit(fraction * 1_000_000_007))
 
 
 def _poisson_one(u: F.Column) -> F.Column:
@@ -123,21 +128,26 @@ def _poisson_one(u: F.Column) -> F.Column:
     return sum((F.when(u > F.lit(c), 1).otherwise(0) for c in cdf), F.lit(0))
 
 
-def usage_rank_bootstrap(df: DataFrame, replicates: int = 100, seed: int = 11) -> DataFrame:
+def usage_rank_bootstrap(df: DataFrame, replicates: int = 100, seed: int = 11, blocks: int = 200) -> DataFrame:
     """How stable each location's usage rank is under resampling of estimate rows.
 
-    A Poisson bootstrap: every clean row gets an independent Poisson(1) weight in each
-    replicate, derived from a hash of the row's lineage, the replicate and the seed. The
+    Each location's lines are first summed into at most ``blocks`` blocks by a hash, and the
+    blocks are resampled: the rows are read once and never repeated per replicate.
+
+    A Poisson bootstrap: every block gets an independent Poisson(1) weight in each
+    replicate, derived from a hash of its location, number, the replicate and the seed. Draws above 12 (about one in 10^10) count as 12. The
     weights stream into a partial aggregate per (replicate, location), so no replicate
     table is materialised and no group is gathered in one task. Locations are ranked in
     each replicate as the report ranks them.
     """
     rows = clean_measures(df.withColumn("_id", F.xxhash64(*LINE_KEY, "loaded_at")), {STATE: text_key(STATE), "_id": F.col("_id")})
-    rep = rows.select(STATE, V, W, "_id", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    u = F.pmod(F.xxhash64("_id", "replicate", F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
+    block = F.pmod("_id", F.lit(blocks)).alias("_block")
+    summed = rows.groupBy(STATE, block).agg(F.sum(F.col(V) / 100 * F.col(W)).alias("_vw"), F.sum(W).alias("_w"))
+    rep = summed.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
+    u = F.pmod(F.xxhash64(STATE, "_block", "replicate", F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
     weighted = rep.withColumn("_k", _poisson_one(u)).where(F.col("_k") > 0)
     per_rep = weighted.groupBy("replicate", STATE).agg(
-        weighted_mean(F.sum(F.col("_k") * (F.col(V) / 100 * F.col(W))), F.sum(F.col("_k") * F.col(W))).alias("usage")
+        weighted_mean(F.sum(F.col("_k") * F.col("_vw")), F.sum(F.col("_k") * F.col("_w"))).alias("usage")
     )
     ranked = with_rank(per_rep, "usage", STATE, ["replicate"])
     full = with_rank(

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.joins import bounded_broadcast
 from strata.functions.text import parse_double, strip, text_key
 from strata.operators.ranking import with_rank
 from strata.schema import AGE, SIZE, STATE, USAGE, VALUE
@@ -117,7 +116,7 @@ def gender_gap_by_state(df: DataFrame) -> DataFrame:
 def usage_by_region_group(df: DataFrame, locations: DataFrame) -> DataFrame:
     """Usage per region group of the location code book; unknown codes form the null group."""
     clean = clean_measures(df, {"_abbr": strip("LocationAbbr")})
-    book = bounded_broadcast(locations.select(F.col("LocationAbbr").alias("_abbr"), "region_group"))
+    book = locations.select(F.col("LocationAbbr").alias("_abbr"), "region_group")
     joined = clean.join(book, "_abbr", "left")
     return joined.groupBy("region_group").agg(*usage_aggregates()).select("region_group", "usage", "n_clean")
 

@@ -290,6 +290,10 @@ def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.revision_changes(_estimates(spark, folder))
 
 
+def significant_estimate_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.significant_changes(_estimates(spark, folder))
+
+
 def publish_clean_estimates(spark: SparkSession, folder: str) -> DataFrame:
     clean = cleaning.split_clean(_estimates(spark, folder)).kept
     return clean.select(*LINEAGE_COLUMNS, "YEAR", "LocationAbbr", STATE, "Data_Value", "Sample_Size",
@@ -297,10 +301,10 @@ def publish_clean_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_clean_estimates(spark: SparkSession, folder: str, out: str) -> None:
-    """Store the clean table (all 34 columns, partitioned by YEAR) under ``out/clean``
+    """Store the clean table (all 34 columns, in a folder per YEAR) under ``out/clean``
     and the rows set aside, with their reason, under ``out/rejected``."""
     split = cleaning.split_clean(_estimates(spark, folder))
-    split.kept.write.mode("overwrite").partitionBy("YEAR").parquet(f"{out}/clean")
+    export.by_year(split.kept).write.mode("overwrite").partitionBy("year_folder").parquet(f"{out}/clean")
     split.rejected.write.mode("overwrite").parquet(f"{out}/rejected")
 
 

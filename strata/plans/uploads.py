@@ -95,6 +95,12 @@ def analyze_survey_uploads(spark: SparkSession, folder: str, k: int = 10, dialec
     return upload_figures(spark, folder, k, dialect).where(F.col("section") != "lines")
 
 
+def analyze_survey_quoted_dialect(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The survey analysis per upload with quote-aware CSV parsing, to compare with the
+    plain dialect's figures where quoted commas shift fields."""
+    return analyze_survey_uploads(spark, folder, k, "quoted")
+
+
 def summary_report_per_upload(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The report per upload, or the fixed message for an empty or header-only upload."""
     return report.upload_report_lines(upload_figures(spark, folder, k))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 from table_paths import data
 from strata.operators import cleaning, export
+from strata.plans import estimates
 from strata.schema import ESTIMATE_COLUMNS, SURVEY_COLUMNS
 
 
@@ -21,4 +23,14 @@ def test_round_trip(spark, tmp_path):
     got = {(r.batch_id, r.line_no): tuple(r[c] for c in SURVEY_COLUMNS) + (r.loaded_at,) for r in back.collect()}
     assert back.count() == src.count()
     assert got == want
-    assert any(p.name.startswith("YEAR=") for p in Path(out).iterdir())
+    assert {r.YEAR for r in back.where("YEAR = ''").collect()} == {""}  # an empty year stays empty
+    header = next(Path(out).glob("year_folder=*/*.csv")).read_text().splitlines()[0]
+    assert header == ",".join([*SURVEY_COLUMNS, "batch_id", "line_no", "loaded_at"])
+
+
+def test_clean_table_keeps_an_empty_year(spark, odd, tmp_path):
+    estimates.write_clean_estimates(spark, odd, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "clean"))
+    kept = cleaning.split_clean(spark.read.parquet(f"{odd}/estimate_rows.parquet")).kept
+    years = lambda df: Counter(r.YEAR for r in df.select("YEAR").collect())
+    assert years(stored) == years(kept)

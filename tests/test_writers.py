@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from table_paths import data
+from strata.schema import ESTIMATE_COLUMNS
 from strata.plans import estimates, uploads
 
 
@@ -15,7 +16,8 @@ def test_clean_table_by_year_and_quarantine(spark, tmp_path):
     rejected = spark.read.parquet(f"{out}/rejected")
     total = spark.read.parquet(f"{folder}/estimate_rows.parquet").count()
     assert clean.count() + rejected.count() == total
-    assert len(clean.columns) == 34 and set(r.reason for r in rejected.select("reason").distinct().collect()) <= {"value", "size", "both"}
+    assert set(clean.columns) == {*ESTIMATE_COLUMNS, "year_folder"}
+    assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {"value", "size", "both"}
     assert any(p.name.startswith("YEAR=") for p in Path(out, "clean").iterdir())
 
 
