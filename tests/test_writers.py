@@ -18,7 +18,7 @@ def test_clean_table_by_year_and_quarantine(spark, tmp_path):
     assert clean.count() + rejected.count() == total
     assert set(clean.columns) == {*ESTIMATE_COLUMNS, "year_folder"}
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {"value", "size", "both"}
-    assert any(p.name.startswith("YEAR=") for p in Path(out, "clean").iterdir())
+    assert any(p.name.startswith("year_folder=") for p in Path(out, "clean").iterdir())
 
 
 def test_history_and_code_check_tables(spark, tmp_path):
