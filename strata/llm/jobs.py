@@ -47,7 +47,7 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document and whether it is fit for training."""
-    return judge_documents(table(spark, folder, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
+    return judge_documents(table(spark, folder, "documents").select("doc_id", "text", "lang"), keep_text=False).drop("lang")
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:

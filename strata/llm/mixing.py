@@ -97,8 +97,9 @@ def mix_sources(
     in_slice = Window.partitionBy(*names).orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     edge = ordered.join(last, [*names, "slice"]).withColumn("end", F.col("before") + F.sum("tokens").over(in_slice))
     edge = edge.where("end > rest").groupBy(*names).agg(F.min("place").alias("stop"))
-    limits = stored(plan.join(edge, names, "left").select(*names, "epochs", F.coalesce("stop", F.lit(2**62)).alias("stop"), "rest"), "mix")
+    limits = plan.join(edge, names, "left").select(*names, F.col("epochs").alias("__epochs"), F.coalesce("stop", F.lit(2**62)).alias("__stop"), F.col("rest").alias("__rest"))
+    limits = stored(limits, "mix")
     chosen = placed.join(limits, names)
-    extra = (F.col("rest") > 0) & (_place(seed, F.col("epochs"), F.col("__key")) < F.col("stop"))
-    copies = (F.col("epochs") + extra.cast("int")).cast("int")
+    extra = (F.col("__rest") > 0) & (_place(seed, F.col("__epochs"), F.col("__key")) < F.col("__stop"))
+    copies = (F.col("__epochs") + extra.cast("int")).cast("int")
     return chosen.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), copies))).select(*(f"`{c}`" for c in df.columns if c != "epoch"), "epoch")

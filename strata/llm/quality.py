@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.workspace import new_dir
+from strata.llm.components import stored
 
 BLANKS = "\t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
@@ -114,6 +114,7 @@ def judge_documents(
     max_repeat_percent: int = 50,
     min_measured_words: int = 100,
     max_distance: float = 0.2,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add the base counts, base_failed, both distances (null where not measured) and kept to each document.
 
@@ -122,9 +123,10 @@ def judge_documents(
     The measured rows are stored once in the shared folder, so the texts are read a single time for the language
     references and the verdicts; drop columns that aren't needed beforehand."""
     df = df.drop(*(c for c in OUTPUT if c not in (text, lang)))
-    folder = new_dir(df.sparkSession, "quality")
-    measure_documents(df, text).write.parquet(folder)
-    measured = df.sparkSession.read.parquet(folder).withColumn("__lang", F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("")))
+    measured = measure_documents(df, text)
+    if not keep_text:
+        measured = measured.drop(text)
+    measured = stored(measured, "quality").withColumn("__lang", F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("")))
     long_enough = F.col("n_words") >= min_measured_words
     usual = lambda name, size: F.array(*(F.percentile_approx(F.get(name, F.lit(i)), 0.5, 1000) for i in range(size + 1)))
     references = measured.where(long_enough).groupBy("__lang").agg(usual("__classes", len(OTHER_CLASSES)).alias("__usual_classes"), usual("__common", len(COMMON_WORDS)).alias("__usual_common"))
@@ -137,4 +139,4 @@ def judge_documents(
         }
     )
     near = F.coalesce((F.col("character_distance") + F.col("word_distance")) / 2 <= max_distance, F.lit(True))
-    return judged.withColumn("kept", ~F.col("base_failed") & near).select(*(f"`{c}`" for c in df.columns), *OUTPUT)
+    return judged.withColumn("kept", ~F.col("base_failed") & near).select(*(f"`{c}`" for c in df.columns if keep_text or c != text), *OUTPUT)

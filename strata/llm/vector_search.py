@@ -39,7 +39,8 @@ class Index:
         rng = np.random.default_rng(seed)
         units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
         self.rotation = np.linalg.qr(rng.normal(size=(sample.shape[1],) * 2))[0]
-        self.centres = units[rng.choice(len(units), min(lists, len(units)), replace=False)]
+        distinct = np.unique(units, axis=0)  # a very common vector must not take many centres
+        self.centres = distinct[rng.choice(len(distinct), min(lists, len(distinct)), replace=False)]
         for _ in range(8):
             near = self.nearest(units)
             sums = np.zeros_like(self.centres)
@@ -79,7 +80,7 @@ def scan_cell(vectors: np.ndarray, turned: np.ndarray, ids: np.ndarray, query: n
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: Column, *, key: str = "vec_id", vector: str = "embedding", k: int = 20, lists: int = 64, probed: int = 48, sample: int = 20_000, doubt: float = 4.0
+    vectors: DataFrame, queries: Column, *, key: str = "vec_id", vector: str = "embedding", k: int = 20, lists: int = 64, probed: int = 52, sample: int = 20_000, doubt: float = 4.0
 ) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k nearest vectors found for each row that meets the condition `queries`.
 
