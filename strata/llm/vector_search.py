@@ -2,7 +2,7 @@
 
 List centres come from a bounded sample; every vector is in the list whose centre has the closest direction, and long lists are split into cells of
 bounded size. A query looks at the lists whose centres fit it best. There vectors are turned by a random rotation, which spreads their length evenly,
-and read in blocks of columns: after each block a test on the part so far gives up vectors that would need an unlikely remainder to be among
+and read in blocks of columns: after each block a test gives up vectors whose product so far would be unlikely for one of
 the nearest. Survivors get their exact product on the original vectors, in double precision.
 
 Vectors that are null, all zero, of another length than most, or that hold null or non-finite numbers take no part. Ties go to the smaller id. Rows with one id count as
@@ -61,19 +61,17 @@ def scan_cell(vectors: np.ndarray, turned: np.ndarray, ids: np.ndarray, query: n
     alive = np.flatnonzero(ids != query_id)
     size = turned.shape[1]
     part = turned[alive, :BLOCK] @ turned_query[:BLOCK]
-    bar = -np.inf
     if len(alive) > k:
         first = alive[np.argpartition(-part, k - 1)[:k]]
         bar = (vectors[first] * query).sum(axis=1).min()
-        lengths = (turned[alive] ** 2).sum(axis=1) - (turned[alive, :BLOCK] ** 2).sum(axis=1)
+        lengths = (turned[alive] ** 2).sum(axis=1) * (turned_query**2).sum()
         for at in range(BLOCK, size, BLOCK):
-            # a random remainder has this spread about zero; `doubt` spreads above the part so far must reach the bar
-            spread = np.sqrt(np.maximum(lengths, 0) * (turned_query[at:] ** 2).sum() / (size - at))
-            stays = part + doubt * spread >= bar - 1e-9 * abs(bar)
+            # of a product that reaches the bar, a random share of the columns holds about that share of it
+            share = at / size
+            spread = np.sqrt((lengths + bar**2) * share * (1 - share) / size)
+            stays = part >= share * bar - doubt * spread
             alive, part, lengths = alive[stays], part[stays], lengths[stays]
-            block = turned[alive, at : at + BLOCK]
-            part = part + block @ turned_query[at : at + BLOCK]
-            lengths = lengths - (block**2).sum(axis=1)
+            part = part + turned[alive, at : at + BLOCK] @ turned_query[at : at + BLOCK]
     scores = (vectors[alive] * query).sum(axis=1)
     order = np.lexsort((ids[alive], -scores))[:k]
     return ids[alive][order], scores[order]
