@@ -14,8 +14,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import is_finite, parse_double
-from strata.schema import ESTIMATE_KEY, LINE_KEY, VERSION_ORDER
+from strata.functions.text import is_finite, parse_double, text_key
+from strata.schema import ESTIMATE_KEY, LINE_KEY, SURVEY_COLUMNS, VERSION_ORDER
 from strata.sources import snapshots
 
 DEFAULT_AS_OF = datetime(2020, 1, 1, tzinfo=timezone.utc)
@@ -102,6 +102,34 @@ def significant_changes(df: DataFrame, z_bound: float = 1.959964) -> DataFrame:
     return paired.withColumn("z", z).select(*ESTIMATE_KEY, "value", "prev_value", "z", direction.alias("direction"))
 
 
+def merge_uploaded_lines(loaded: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """The estimate table with uploaded survey lines merged in: one row per estimate key.
+
+    ``loaded`` has the landing table's columns; ``uploaded`` has ``upload_id``, ``line_no``,
+    ``uploaded_at`` and the survey fields. Fields are compared and returned stripped, null
+    as the empty string. The newest version of a key wins; at one time an uploaded line goes
+    before a loaded row, then the greatest source and line. ``outcome`` tells whether the
+    version was ``kept`` from the table, ``replaced`` one there, or was ``added``. Merging an
+    upload again gives the same table.
+    """
+    fields = {c: text_key(c) for c in SURVEY_COLUMNS}
+
+    def versions(df: DataFrame, changed_at: str, source: str, is_upload: bool) -> DataFrame:
+        lineage = {"changed_at": F.col(changed_at), "is_upload": F.lit(is_upload), "source_id": F.col(source), "line_no": F.col("line_no").cast("bigint")}
+        return df.select(*[value.alias(name) for name, value in (lineage | fields).items()])
+
+    both = versions(loaded, "loaded_at", "batch_id", False).unionByName(versions(uploaded, "uploaded_at", "upload_id", True))
+    rest = [c for c in SURVEY_COLUMNS if c not in ESTIMATE_KEY]
+    order = ["changed_at", "is_upload", "source_id", "line_no"]
+    newest = both.groupBy(*ESTIMATE_KEY).agg(
+        F.max_by(F.struct(*order, *rest), F.struct(*order)).alias("_newest"), F.bool_and("is_upload").alias("_new_key")
+    )
+    outcome = F.when(~F.col("_newest.is_upload"), "kept").when(F.col("_new_key"), "added").otherwise("replaced")
+    return newest.select(
+        *ESTIMATE_KEY, outcome.alias("outcome"), *[f"_newest.{c}" for c in ("changed_at", "source_id", "line_no")], *[f"_newest.{c}" for c in rest]
+    )
+
+
 def merge_into_current(current: DataFrame | None, ledger: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert a batch of estimate rows into the current-estimates table.
 

@@ -1,2 +1,2 @@
-SELECT DISTINCT ON (batch_id, line_no) batch_id, line_no, loaded_at, YEAR, LocationDesc, Data_Value, Sample_Size, Gender, Age
+SELECT DISTINCT ON (batch_id, line_no) *
 FROM estimate_rows

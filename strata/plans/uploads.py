@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import codes, revisions
 from strata.plans import analysis, report
-from strata.sources import dialects, files, payloads, tables
+from strata.schema import ESTIMATE_KEY
+from strata.sources import dialects, files, payloads, tables, workspace
 
 
 def column_descriptions(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -82,6 +84,36 @@ def write_ingested_uploads(spark: SparkSession, folder: str, out: str) -> None:
     input_status(spark, folder).write.mode("overwrite").parquet(f"{out}/status")
 
 
+def checked_upload_lines(spark: SparkSession, folder: str, dialect: str = "quoted") -> codes.Checked:
+    """Uploaded survey lines whose codes are all known, and the quarantine: ``upload_id``,
+    ``line_no`` and ``reasons`` of the others (failing code columns, or ``short line``)."""
+    ups = _uploads(spark, folder)
+    parsed = payloads.parse_payloads(ups, dialect=dialect)
+    books = (tables.location_codes(spark, folder), tables.measure_codes(spark, folder), tables.stratum_codes(spark, folder))
+    checked = codes.validate_codes(parsed.rows, *books)
+    short = parsed.rejects.select("upload_id", "line_no", F.array(F.lit("short line")).alias("reasons"))
+    passed = checked.passed.join(ups.select("upload_id", "uploaded_at"), "upload_id")
+    return codes.Checked(passed, checked.quarantined.select("upload_id", "line_no", "reasons").unionByName(short))
+
+
+def write_merged_uploads(spark: SparkSession, folder: str, out: str) -> None:
+    """Store the estimate table with the uploads merged in (all survey fields) under
+    ``out/estimates`` and the rejected lines with their reasons under ``out/rejected``."""
+    checked = checked_upload_lines(spark, folder)
+    merged = revisions.merge_uploaded_lines(tables.estimate_rows(spark, folder), checked.passed)
+    merged.write.mode("overwrite").parquet(f"{out}/estimates")
+    checked.quarantined.write.mode("overwrite").parquet(f"{out}/rejected")
+
+
+def merge_uploads_into_estimates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bring the uploaded files into the estimate table: new estimates are added, outdated
+    ones replaced, the rest kept. The merged table and the rejected lines are stored."""
+    out = out or workspace.new_dir(spark, "merged_uploads")
+    write_merged_uploads(spark, folder, out)
+    merged = spark.read.parquet(f"{out}/estimates")
+    return merged.select(*ESTIMATE_KEY, "outcome", "changed_at", "source_id", "line_no", "Data_Value", "Sample_Size")
+
+
 def upload_figures(spark: SparkSession, folder: str, k: int = 10, dialect: str = "plain") -> DataFrame:
     """Per-upload figures plus a ``lines`` row (all lines) per upload, from one pass over
     the payloads; uploads without any line get a zero total from a placeholder row."""
