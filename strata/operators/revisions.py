@@ -20,6 +20,9 @@ from strata.sources import snapshots
 
 DEFAULT_AS_OF = datetime(2020, 1, 1, tzinfo=timezone.utc)
 
+# Parts that the stored current-estimates table is split into, by a hash of YEAR.
+YEAR_PARTS = 64
+
 
 def _version_order() -> Column:
     return F.struct(*VERSION_ORDER)
@@ -130,54 +133,76 @@ def merge_uploaded_lines(loaded: DataFrame, uploaded: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_current(current: DataFrame | None, ledger: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert a batch of estimate rows into the current-estimates table.
+def new_lines(batch: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """Each delivered line of ``batch`` once, without those whose keys ``applied`` holds."""
+    lines = batch.dropDuplicates(LINE_KEY)
+    return lines if applied is None else lines.join(applied, LINE_KEY, "left_anti")
+
 
-    ``ledger`` holds ``(batch_id, line_no)`` of every line already applied, so a batch
-    applied twice, or lines repeated across batches, change nothing; batches may come in
-    any order. Returns the new current table and the keys of the lines newly applied,
-    to be added to the ledger. Keys the batch does not touch are carried over unchanged.
+def merge_into_current(current: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """Upsert estimate lines that were not applied before into the current-estimates table.
+
+    Lines may come in any order: the newest version of an estimate is chosen by load time,
+    batch and line, not by arrival.
     """
-    lines = batch.dropDuplicates(LINE_KEY)
-    fresh = lines if ledger is None else lines.join(ledger, LINE_KEY, "left_anti")
-    applied = fresh.select(*LINE_KEY)
-    if current is None:
-        return latest_versions(fresh), applied
-    cols = [c for c in current.columns if c not in ESTIMATE_KEY and c != "n_versions"]
-    touched = fresh.select(*ESTIMATE_KEY).distinct()
-    key_match = [F.equal_null(current[k], touched[k]) for k in ESTIMATE_KEY]
-    cond = key_match[0]
-    for c in key_match[1:]:
-        cond = cond & c
-    kept = current.join(touched, cond, "left_anti")
-    old = current.join(touched, cond, "left_semi")
-    candidates = old.unionByName(fresh.withColumn("n_versions", F.lit(1).cast("bigint")), allowMissingColumns=True)
-    merged = candidates.groupBy(*ESTIMATE_KEY).agg(
-        F.max_by(F.struct(*cols), _version_order()).alias("_latest"), F.sum("n_versions").alias("n_versions")
-    ).select(*ESTIMATE_KEY, "_latest.*", "n_versions")
-    return kept.unionByName(merged), applied
-
-
-def merge_into_snapshot(spark: SparkSession, batch: DataFrame, target: str, version: int | None = None) -> int:
-    """Upsert ``batch`` into the snapshot table at ``target`` and return the version written.
-
-    ``target/current`` holds snapshot versions of the current-estimates table and
-    ``target/ledger`` the line keys applied, one partition per version. The merge reads
-    the newest state written before ``version`` (default: after the newest), so writing a
-    given version again, as a replayed micro-batch does, rebuilds the same snapshot.
+    versions = lines.withColumn("n_versions", F.lit(1).cast("bigint"))
+    if current is not None:
+        versions = current.unionByName(versions)
+    cols = [c for c in lines.columns if c not in ESTIMATE_KEY]
+    newest = versions.groupBy(*ESTIMATE_KEY).agg(F.max_by(F.struct(*cols), _version_order()).alias("_latest"), F.sum("n_versions").alias("n_versions"))
+    return newest.select(*ESTIMATE_KEY, "_latest.*", "n_versions")
+
+
+def applied_lines(spark: SparkSession, root: str, batch: DataFrame, version: int) -> DataFrame | None:
+    """Keys of the lines that versions below ``version`` of the table at ``root`` hold.
+
+    Only stored lines within the range of the batch's own load batches are read: loads come
+    roughly in order, so the statistics of the Parquet files rule out most of the table.
+    """
+    if snapshots.latest_version(spark, root, below=version) is None:
+        return None
+    low, high = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+    stored = spark.read.schema("batch_id bigint, line_no bigint, v int").parquet(root)
+    return stored.where((F.col("v") < version) & F.col("batch_id").between(low, high)).select(*LINE_KEY)
+
+
+def _part_versions(spark: SparkSession, target: str, below: int | None = None) -> dict[int, int]:
+    """The version that counts of each part of the table; at most ``YEAR_PARTS`` entries."""
+    newest = snapshots.read_latest(spark, f"{target}/parts", below=below)
+    return {} if newest is None else {r["part"]: r["version"] for r in newest.collect()}
+
+
+def _read_parts(spark: SparkSession, target: str, versions: dict[int, int]) -> DataFrame | None:
+    folders = [f"{target}/current/v={version}/part={part}" for part, version in versions.items()]
+    return spark.read.parquet(*folders) if folders else None
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame | None:
+    """The current-estimates table that ``merge_into_table`` keeps at ``target``; ``None`` before its first line."""
+    return _read_parts(spark, target, _part_versions(spark, target))
+
+
+def merge_into_table(spark: SparkSession, batch: DataFrame, target: str, version: int | None = None) -> int:
+    """Upsert ``batch`` into the current-estimates table at ``target``; returns the version written.
+
+    The table is split by YEAR, as a load brings estimates of few years, and a merge rewrites
+    only the parts that get new lines. ``target/lines`` holds the keys of the lines applied,
+    ``target/current`` the rewritten parts by version, and ``target/parts`` which version of each
+    part counts. That list is written last: until then readers see the table as it was, and
+    after a stop the same version is written anew, so no line is counted twice or left out.
+    A replayed micro-batch passes its own ``version`` and rebuilds the same table.
     """
-    current_root, ledger_root = f"{target}/current", f"{target}/ledger"
     if version is None:
-        newest = snapshots.latest_version(spark, current_root)
-        version = 1 if newest is None else newest + 1
-    base = snapshots.latest_version(spark, current_root, below=version)
-    current = None if base is None else snapshots.read_version(spark, current_root, base)
-    ledger = None
-    if base is not None:
-        ledger = spark.read.parquet(ledger_root).where(F.col("epoch") < version).select(*LINE_KEY)
-    merged, applied = merge_into_current(current, ledger, batch)
-    # The ledger goes first: after a stop between the two writes the next merge takes the same
-    # version again and doesn't look at its entries, so no line is counted twice or left out.
-    applied.write.mode("overwrite").parquet(f"{ledger_root}/epoch={version}")
-    snapshots.write_version(merged, current_root, version)
+        version = (snapshots.latest_version(spark, f"{target}/parts") or 0) + 1
+    part = F.pmod(F.xxhash64("YEAR"), F.lit(YEAR_PARTS)).cast("int").alias("part")
+    lines = new_lines(batch, applied_lines(spark, f"{target}/lines", batch, version))
+    snapshots.write_version(lines.select(*LINE_KEY, part), f"{target}/lines", version)
+    touched = {r["part"] for r in snapshots.read_version(spark, f"{target}/lines", version).select("part").distinct().collect()}
+    versions = _part_versions(spark, target, below=version)
+    if touched:
+        current = _read_parts(spark, target, {p: v for p, v in versions.items() if p in touched})
+        merged = merge_into_current(current, lines).select("*", part)
+        merged.write.mode("overwrite").partitionBy("part").parquet(f"{target}/current/v={version}")
+    versions |= dict.fromkeys(touched, version)
+    snapshots.write_version(spark.createDataFrame(list(versions.items()), "part int, version int").coalesce(1), f"{target}/parts", version)
     return version

@@ -282,7 +282,7 @@ def merge_batch_into_table(spark: SparkSession, batch: DataFrame, target: str, v
     Returns the version written. Applying the same batch again, or batches in any
     order, leaves the same current table (see ``revisions.merge_into_current``).
     """
-    return revisions.merge_into_snapshot(spark, batch, target, version)
+    return revisions.merge_into_table(spark, batch, target, version)
 
 
 def revision_changes(spark: SparkSession, folder: str) -> DataFrame:

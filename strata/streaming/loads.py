@@ -6,7 +6,8 @@ the last committed micro-batch, and sinks are written so that replaying a micro-
 changes nothing (the file sink's commit log, or snapshot versions numbered by epoch).
 
 Rows may arrive late, long after newer loads; no job drops rows for lateness, so none
-uses a watermark. De-duplication state holds only the line key (batch_id, line_no).
+uses a watermark. Delivered lines are told from repeats by comparing a micro-batch with the
+stored lines of its own load batches, so no state grows with the table.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.functions.text import parse_double, strip, text_key
-from strata.operators.revisions import merge_into_snapshot
+from strata.operators.revisions import applied_lines, merge_into_table, new_lines
 from strata.operators.usage import weighted_mean
 from strata.schema import GENDER, LINE_KEY, REPORT_GENDERS, SIZE, STATE, VALUE
 from strata.sources import payloads, snapshots
@@ -41,15 +42,30 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def _run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], object], checkpoint: str) -> StreamingQuery:
+    """Call ``apply`` with each micro-batch and its version (from 1). A replayed micro-batch
+    comes with its old version. The rows are kept for that time, as they are read repeatedly."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch, epoch_id + 1)
+        finally:
+            batch.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(write), checkpoint)
+
+
 def ingest_deduplicated(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Append each delivered line once to the Parquet table at ``target``.
 
-    Streaming de-duplication keeps the line keys seen so far in the state store, so a
-    repeat is dropped whether it arrives in the same or a later micro-batch; the file
-    sink's commit log makes each micro-batch's output appear exactly once.
+    Each micro-batch adds one partition ``v`` with the lines that no earlier one holds, so a
+    repeat is dropped whenever it arrives; a replayed micro-batch writes its partition anew.
     """
-    deduped = stream.dropDuplicates(LINE_KEY)
-    return _run(deduped.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
+    def append(batch: DataFrame, version: int) -> None:
+        lines = new_lines(batch, applied_lines(batch.sparkSession, target, batch, version))
+        snapshots.write_version(lines, target, version)
+
+    return _run_batches(stream, append, checkpoint)
 
 
 def _snapshot_writer(root: str, build: Callable[[DataFrame, int], DataFrame]):
@@ -61,43 +77,34 @@ def _snapshot_writer(root: str, build: Callable[[DataFrame, int], DataFrame]):
 
 
 def merge_current_estimates(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Upsert each micro-batch into the current-estimates table at ``target``.
-
-    ``target/current`` holds snapshot versions of the table; ``target/ledger`` the line
-    keys applied, one partition per epoch. A micro-batch reads the newest state written
-    before its own epoch, so a replayed micro-batch rebuilds the same version; a late,
-    older version of an estimate never replaces a newer one because the newest version
-    per key is chosen by load time, batch and line, not by arrival.
-    """
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        # The micro-batch is read three times by the merge (new lines, touched keys,
-        # candidates); keep it for the duration of this epoch only.
-        batch.persist()
-        try:
-            merge_into_snapshot(batch.sparkSession, batch, target, epoch_id + 1)
-        finally:
-            batch.unpersist()
-
-    return _run(stream.writeStream.foreachBatch(write), checkpoint)
+    """Upsert each micro-batch into the current-estimates table at ``target``, which
+    ``revisions.read_current`` reads. A late, older version never replaces a newer one."""
+    return _run_batches(stream, lambda batch, version: merge_into_table(batch.sparkSession, batch, target, version), checkpoint)
 
 
 def running_usage_by_state(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Per-location weighted usage over distinct delivered lines, kept current.
 
-    Lines are de-duplicated in state, then their clean measures aggregated per location;
-    after each micro-batch the whole (small) result is written as a new snapshot.
+    Each micro-batch adds the sums of its new clean lines to the stored sums per location:
+    ``target/usage`` holds a snapshot of the small result per micro-batch, ``target/lines`` the
+    keys of the lines counted.
     """
     lines = stream.select(*LINE_KEY, text_key(STATE).alias(STATE), parse_double(VALUE).alias("_v"), parse_double(SIZE).alias("_w"))
-    clean = lines.dropDuplicates(LINE_KEY).where(F.col("_v").isNotNull() & F.col("_w").isNotNull())
-    agg = clean.groupBy(STATE).agg(
-        F.sum(F.col("_v") / 100 * F.col("_w")).alias("_num"), F.sum("_w").alias("_den"), F.count(F.lit(1)).alias("n_clean")
-    )
-
-    def build(batch: DataFrame, version: int) -> DataFrame:
-        return batch.select(STATE, weighted_mean(F.col("_num"), F.col("_den")).alias("usage"), "n_clean")
-
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(target, build))
-    return _run(writer, checkpoint)
+    clean = lines.where(F.col("_v").isNotNull() & F.col("_w").isNotNull())
+
+    def add(batch: DataFrame, version: int) -> None:
+        spark = batch.sparkSession
+        fresh = new_lines(batch, applied_lines(spark, f"{target}/lines", batch, version))
+        snapshots.write_version(fresh.select(*LINE_KEY), f"{target}/lines", version)
+        sums = fresh.select(STATE, (F.col("_v") / 100 * F.col("_w")).alias("users"), F.col("_w").alias("respondents"), F.lit(1).cast("bigint").alias("n_clean"))
+        before = snapshots.read_latest(spark, f"{target}/usage", below=version)
+        if before is not None:
+            sums = sums.unionByName(before.select(*sums.columns))
+        total = sums.groupBy(STATE).agg(*[F.sum(c).alias(c) for c in ("users", "respondents", "n_clean")])
+        usage = weighted_mean(F.col("users"), F.col("respondents")).alias("usage")
+        snapshots.write_version(total.select(STATE, usage, "n_clean", "users", "respondents"), f"{target}/usage", version)
+
+    return _run_batches(clean, add, checkpoint)
 
 
 def load_day(ts: F.Column) -> F.Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from compare import same_rows
 from table_paths import data
 from strata.operators import revisions
-from strata.schema import ESTIMATE_KEY
+from strata.schema import ESTIMATE_KEY, LINE_KEY
 
 
 def _chunks(est, n: int = 4) -> list[list[int]]:
@@ -24,13 +24,12 @@ def test_merge_batches_in_any_order_equals_full_merge(spark):
     want = _rows(revisions.latest_versions(est))
     chunks = _chunks(est)
     for order in (chunks, list(reversed(chunks))):
-        current, ledger = None, None
+        current, applied = None, None
         for ids in order[:2] + [order[0]] + order[2:]:  # the first chunk is applied twice
-            batch = est.where(est.batch_id.isin(ids))
-            current, applied = revisions.merge_into_current(current, ledger, batch)
-            ledger = applied if ledger is None else ledger.unionByName(applied)
-            current = current.checkpoint()
-            ledger = ledger.checkpoint()
+            lines = revisions.new_lines(est.where(est.batch_id.isin(ids)), applied).checkpoint()
+            keys = lines.select(*LINE_KEY)
+            applied = keys if applied is None else applied.unionByName(keys)
+            current = revisions.merge_into_current(current, lines).checkpoint()
         ok, msg = same_rows(_rows(current), want)
         assert ok, msg
 
@@ -59,13 +58,12 @@ def test_as_of_only_sees_earlier_loads(spark):
 
 def test_stored_table_upserts_are_idempotent(spark, tmp_path):
     from strata.plans import estimates
-    from strata.sources import snapshots
 
     est = spark.read.parquet(data("sf0.001") + "/estimate_rows.parquet")
     target = str(tmp_path / "current")
     chunks = _chunks(est)
     for ids in chunks[::-1] + chunks[:1]:  # newest loads first, then one chunk again
         estimates.merge_batch_into_table(spark, est.where(est.batch_id.isin(ids)), target)
-    got = snapshots.read_latest(spark, f"{target}/current")
+    got = revisions.read_current(spark, target)
     ok, msg = same_rows(_rows(got), _rows(revisions.latest_versions(est)))
     assert ok, msg

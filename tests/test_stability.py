@@ -46,18 +46,32 @@ def _estimates(spark, rows):
     return df.withColumn("loaded_at", F.timestamp_seconds(F.col("batch_id") * 86400))
 
 
-def test_merge_after_a_stop_counts_each_line_once(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("write", [1, 2])
+def test_merge_after_a_stop_counts_each_line_once(spark, tmp_path, monkeypatch, write):
+    """The merge stops at its first or second stored list, then another load takes the version."""
     target = str(tmp_path / "table")
-    revisions.merge_into_snapshot(spark, _estimates(spark, [_row(1, "5")]), target)
+    revisions.merge_into_table(spark, _estimates(spark, [_row(1, "5")]), target)
     second = _estimates(spark, [_row(2, "6")])
     with monkeypatch.context() as patched:
-        patched.setattr(snapshots, "write_version", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        store, calls = snapshots.write_version, iter(range(1, 9))
+        patched.setattr(snapshots, "write_version", lambda *a: store(*a) if next(calls) < write else (_ for _ in ()).throw(OSError("stopped")))
         with pytest.raises(OSError, match="stopped"):
-            revisions.merge_into_snapshot(spark, second, target)
-    for _ in range(2):
-        revisions.merge_into_snapshot(spark, second, target)
-    rows = snapshots.read_latest(spark, f"{target}/current").collect()
-    assert [(r.Data_Value, r.n_versions) for r in rows] == [("6", 2)]
+            revisions.merge_into_table(spark, second, target)
+    for batch in (_estimates(spark, [_row(3, "4")]), second, second):
+        revisions.merge_into_table(spark, batch, target)
+    rows = revisions.read_current(spark, target).collect()
+    assert [(r.Data_Value, r.n_versions) for r in rows] == [("4", 3)]
+
+
+def test_merge_leaves_parts_of_other_years_alone(spark, tmp_path):
+    target = str(tmp_path / "table")
+    revisions.merge_into_table(spark, _estimates(spark, [_row(1, "5"), _row(2, "7", YEAR="2020"), _row(3, "8", YEAR=None)]), target)
+    files = lambda: {f for f in revisions.read_current(spark, target).inputFiles()}
+    before = files()
+    revisions.merge_into_table(spark, _estimates(spark, [_row(4, "6", YEAR="2020"), _row(1, "5")]), target)
+    assert len(before) == 3 and len(before & files()) == 2
+    rows = revisions.read_current(spark, target).collect()
+    assert sorted((r.YEAR or "", r.Data_Value, r.n_versions) for r in rows) == [("", "8", 1), ("2019", "5", 1), ("2020", "6", 2)]
 
 
 def test_item_without_training_rows_gets_the_overall_mean(spark):

@@ -43,7 +43,7 @@ def test_ingest_keeps_each_line_once(spark, tmp_path):
 
 def test_running_usage_counts_distinct_lines(spark, tmp_path):
     target = _run_two_phases(spark, tmp_path, loads.running_usage_by_state)
-    got = {r.LocationDesc: (r.usage, r.n_clean) for r in snapshots.read_latest(spark, target).collect()}
+    got = {r.LocationDesc: (r.usage, r.n_clean) for r in snapshots.read_latest(spark, f"{target}/usage").collect()}
     assert got == {"Ohio": (0.3, 2), "Utah": (0.1, 1)}
 
 
