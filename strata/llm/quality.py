@@ -130,6 +130,7 @@ def judge_documents(
     long_enough = F.col("n_words") >= min_measured_words
     usual = lambda name, size: F.array(*(F.percentile_approx(F.get(name, F.lit(i)), 0.5, 1000) for i in range(size + 1)))
     references = measured.where(long_enough).groupBy("__lang").agg(usual("__classes", len(OTHER_CLASSES)).alias("__usual_classes"), usual("__common", len(COMMON_WORDS)).alias("__usual_common"))
+    references = stored(references, "languages")  # Spark then knows how small it is, and doesn't gather a language's documents for the join
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     judged = measured.join(references, "__lang", "left").withColumns(
         {
