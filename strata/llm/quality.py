@@ -3,11 +3,11 @@
 Base rules count words, symbols, repeated lines and repeated word windows. On top of them the document's shares of
 character classes and of common words are compared with those of its language by the Jensen-Shannon distance: text
 that is not written like its language (symbol litter, shouting, tables, word lists) lies far off. The language references are
-the median shares over all documents of a language that are long enough to be measured, which litter in a part of them
-does not move.
+the median shares over all documents of a language that pass the base rules, which litter in a part of them
+does not move. Shares of a short text scatter more, so the bound on its distance is a little wider.
 
-Null texts have no words and fail the base rules. Null languages form a language of their own. A document shorter than the minimum length
-is judged by the base rules alone, and so is one whose language has no measurable document. Repeated rows are judged alike. Other columns of the input stay,
+Null texts have no words and fail the base rules. Null languages form a language of their own. Every document that passes the base
+rules is compared with its language. Repeated rows are judged alike. Other columns of the input stay,
 but for those named as an output column, which are replaced.
 """
 
@@ -28,6 +28,8 @@ COMMON_WORDS = (
     "el", "los", "y", "en", "de", "que",
 )
 OTHER_CLASSES = (r"\p{Lu}", r"\p{N}", r"\p{P}", r"[\p{S}#*%&]")
+# Chance moves the distance of a text by about SCATTER / sqrt(words); the given bound holds from FULL_WORDS words on.
+SCATTER, FULL_WORDS = 0.5, 100
 OUTPUT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "character_distance", "word_distance", "kept")
 
 
@@ -112,13 +114,13 @@ def judge_documents(
     *,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    min_measured_words: int = 100,
     max_distance: float = 0.2,
     keep_text: bool = True,
 ) -> DataFrame:
     """Add the base counts, base_failed, both distances (null where not measured) and kept to each document.
 
-    A document is kept if it passes the base rules and the mean of its two distances is at most `max_distance`.
+    A document is kept if it passes the base rules and the mean of its two distances is at most `max_distance`, or slightly more if it has
+    fewer than FULL_WORDS words.
 
     The measured rows are stored once in the shared folder, so the texts are read a single time for the language
     references and the verdicts; drop columns that aren't needed beforehand."""
@@ -127,11 +129,11 @@ def judge_documents(
     if not keep_text:
         measured = measured.drop(text)
     measured = stored(measured, "quality").withColumn("__lang", F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("")))
-    long_enough = F.col("n_words") >= min_measured_words
+    long_enough = F.col("n_words") >= min_words
+    failed = ~long_enough | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     usual = lambda name, size: F.array(*(F.percentile_approx(F.get(name, F.lit(i)), 0.5, 1000) for i in range(size + 1)))
-    references = measured.where(long_enough).groupBy("__lang").agg(usual("__classes", len(OTHER_CLASSES)).alias("__usual_classes"), usual("__common", len(COMMON_WORDS)).alias("__usual_common"))
+    references = measured.where(~failed).groupBy("__lang").agg(usual("__classes", len(OTHER_CLASSES)).alias("__usual_classes"), usual("__common", len(COMMON_WORDS)).alias("__usual_common"))
     references = stored(references, "languages")  # Spark then knows how small it is, and doesn't gather a language's documents for the join
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     judged = measured.join(references, "__lang", "left").withColumns(
         {
             "base_failed": failed,
@@ -139,5 +141,6 @@ def judge_documents(
             "word_distance": F.when(long_enough, jensen_shannon(F.col("__common"), F.col("__usual_common"))),
         }
     )
-    near = F.coalesce((F.col("character_distance") + F.col("word_distance")) / 2 <= max_distance, F.lit(True))
+    allowed = max_distance + F.greatest(SCATTER * (F.pow("n_words", F.lit(-0.5)) - FULL_WORDS**-0.5), F.lit(0.0))
+    near = F.coalesce((F.col("character_distance") + F.col("word_distance")) / 2 <= allowed, F.lit(True))
     return judged.withColumn("kept", ~F.col("base_failed") & near).select(*(f"`{c}`" for c in df.columns if keep_text or c != text), *OUTPUT)
