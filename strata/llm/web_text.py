@@ -5,7 +5,8 @@ greatest sum of densities holds the article. From there the search climbs toward
 parent's own density reaches the least one met on the way from the body to that element, or an enclosing article or main element is open.
 
 Elements that never hold article text (scripts, menus, forms, page headers and footers, adverts, reader comments and the like) are
-left out beforehand, by tag, role, or a word of their class or id. White space of any kind becomes one space, blocks are joined by one space.
+left out beforehand, by tag, role, or a whole name in their class or id. Layout wrappers often bear such names too, so an element
+picked by role or name, a form or a header stays if it holds an article or main element or, on pages without one, most of the text outside links. White space of any kind becomes one space, blocks are joined by one space.
 Null, empty and textless pages give an empty text; unclosed and stray tags are tolerated. Other columns stay, but for
 those named as an output column.
 """
@@ -14,7 +15,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,12 +25,14 @@ from pyspark.sql import functions as F
 
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-DROPPED = frozenset("head script style noscript template nav aside footer form button select textarea option iframe object svg canvas audio video dialog menu figure".split())
+DROPPED = frozenset("head script style noscript template nav aside footer button select textarea option iframe object svg canvas audio video dialog menu figure".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
 DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal "
     "nav navbar navigation newsletter notice popup promo promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# These may stand beside a dropped word in a name, as in "comments-area"; any other word, as in "has-sidebar", makes it the name of something else.
+PLAIN_WORDS = frozenset("area bar block body bottom box container google inner item items left link links list main outer panel post posts primary right secondary section site slot top unit wrap wrapper".split())
 CLOSES_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("article main section div body html table ul ol dl blockquote aside nav footer header form td th".split())
 RAW = frozenset("script style textarea title noscript iframe".split())
@@ -37,6 +42,20 @@ MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s
 ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|hidden)(?![^\s=>/])(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 
 
+def _has_dropped_name(attributes: str) -> bool:
+    if len(attributes) < 6:
+        return False
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), unescape(value.strip("\"'")).lower()
+        if name == "hidden" or name == "role" and value in DROPPED_ROLES:
+            return True
+        if name in ("class", "id") and not DROPPED_WORDS.isdisjoint(WORD.findall(value)):
+            for words in map(WORD.findall, value.split()):
+                if not DROPPED_WORDS.isdisjoint(words) and (DROPPED_WORDS | PLAIN_WORDS).issuperset(words):
+                    return True
+    return False
+
+
 class _Page:
     """Elements in page order with their parents, and the text pieces outside dropped elements."""
 
@@ -44,6 +63,8 @@ class _Page:
         self.tags, self.parents, self.last = ["html"], [-1], [0]
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
+        self.doubtful: list[int] = []  # dropped unless they hold the article
+        self.articles: list[int] = []
         self.dropped_at = 0  # depth of the outermost dropped element, 0 if none is open
         at = 0
         while found := MARKUP.search(html, at):
@@ -62,6 +83,8 @@ class _Page:
         self._text(html[at:])
         self._pop_to(1)
         self.last[0] = len(self.tags) - 1
+        if self.doubtful:
+            self._drop_doubtful()
 
     def _text(self, data: str) -> None:
         if data and not self.dropped_at:
@@ -79,8 +102,12 @@ class _Page:
         self.last.append(len(self.tags) - 1)
         self.open.append(len(self.tags) - 1)
         if not self.dropped_at:
-            if self._is_dropped(tag, attributes):
+            if tag in DROPPED:
                 self.dropped_at = len(self.open)
+            elif self._is_doubtful(tag, attributes):
+                self.doubtful.append(self.open[-1])
+            elif tag in ("article", "main") and not _has_dropped_name(attributes):
+                self.articles.append(self.open[-1])
             if tag not in INLINE:
                 self.pieces.append((self.open[-1], " "))
 
@@ -95,18 +122,32 @@ class _Page:
             if name in SCOPES:
                 return
 
-    def _is_dropped(self, tag: str, attributes: str) -> bool:
-        if tag in DROPPED or tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open):
+    def _is_doubtful(self, tag: str, attributes: str) -> bool:
+        if tag == "form" or tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open):
             return True
-        if tag in ("body", "html", "article", "main"):
-            return False
-        if len(attributes) < 6:
-            return False
-        for name, value in ATTRIBUTE.findall(attributes):
-            name, value = name.lower(), unescape(value.strip("\"'")).lower()
-            if name == "hidden" or name == "role" and value in DROPPED_ROLES or name in ("class", "id") and not DROPPED_WORDS.isdisjoint(WORD.findall(value)):
-                return True
-        return False
+        return tag not in ("body", "html", "article", "main") and _has_dropped_name(attributes)
+
+    def _drop_doubtful(self) -> None:
+        """Remove the text of doubtful elements that hold neither an article nor most of the page's text."""
+        size = len(self.tags)
+        linked, plain = [False] * size, [0] * (size + 1)
+        for at in range(1, size):
+            linked[at] = self.tags[at] == "a" or linked[self.parents[at]]
+        for at, data in self.pieces:
+            if not linked[at]:
+                plain[at + 1] += len("".join(data.split()))
+        before = list(accumulate(plain))  # text of all earlier elements
+        gone = [False] * size
+        for at in self.doubtful:
+            last = self.last[at]
+            if self.articles:
+                following = bisect_right(self.articles, at)
+                gone[at] = following == len(self.articles) or self.articles[following] > last
+            else:
+                gone[at] = 2 * (before[last + 1] - before[at]) <= before[-1]
+        for at in range(1, size):
+            gone[at] = gone[at] or gone[self.parents[at]]
+        self.pieces = [(at, data) for at, data in self.pieces if not gone[at]]
 
     def _end(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):

@@ -32,6 +32,14 @@ def test_article_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["site-content has-sidebar", "no-sidebar", "post comments-open", "sidebar", "widget"])
+def test_wrappers_named_like_side_matter_stay(name):
+    side = "<div class='sidebar-left'><p>Other things to read.</p></div><div id='comments-area'><article class='comment'>First!</article></div>"
+    assert main_text(f"<div class='{name}'><article>{ARTICLE}</article>{side}</div>") == TEXT
+    assert main_text(f"<div class='{name}'>{ARTICLE}</div>{side.replace('article', 'p')}") == TEXT
+    assert main_text(f"<form id=page><div class='{name}'><main>{ARTICLE}</main></div></form>") == TEXT
+
+
 def test_pages_keep_their_columns(spark):
     df = spark.createDataFrame([(1, "<p>ab</p>", "old"), (2, None, "old")], "page_id int, html string, text string")
     assert sorted(map(tuple, extract_main_text(df).select("page_id", "text", "n_chars").collect())) == [(1, "ab", 2), (2, "", 0)]
