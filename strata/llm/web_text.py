@@ -1,8 +1,9 @@
 """Main text of web pages by composite text density.
 
 Every element gets a density: characters per tag, lowered where much of the text lies in links. The element whose children have the
-greatest sum of densities holds the article. From there the search climbs towards the body as long as the
-parent's own density reaches the least one met on the way from the body to that element, or an enclosing article or main element is open.
+greatest sum of densities holds the article, or its longest section. An article or main element around it is the text as a whole. On other
+pages, every element as dense as the thinnest one on the way from there up to the body is text too, and so is every paragraph-long block without
+links. The smallest element that holds all of these gives the text, without its link lists; the page's first-level heading before it comes along.
 
 Elements that never hold article text (scripts, menus, forms, page headers and footers, adverts, reader comments and the like) are
 left out beforehand, by tag, role, or a whole name in their class or id. Layout wrappers often bear such names too, so an element
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
+from collections.abc import Callable
 from html import unescape
 from itertools import accumulate
 
@@ -34,6 +36,8 @@ DROPPED_WORDS = frozenset(
 # These may stand beside a dropped word in a name, as in "comments-area"; any other word, as in "has-sidebar", makes it the name of something else.
 PLAIN_WORDS = frozenset("area bar block body bottom box container google inner item items left link links list main outer panel post posts primary right secondary section site slot top unit wrap wrapper".split())
 CLOSES_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+PARTS = INLINE | {"p", "li", "td", "tr", "h1", "h2"}
+PARAGRAPH = 80  # characters
 SCOPES = frozenset("article main section div body html table ul ol dl blockquote aside nav footer header form td th".split())
 RAW = frozenset("script style textarea title noscript iframe".split())
 WORD = re.compile(r"[a-z]+")
@@ -168,49 +172,71 @@ class _Page:
                 self.pieces.append((self.open[-1], " "))
 
 
-def _densities(page: _Page) -> list[float]:
-    """Composite text density of each element."""
-    size = len(page.tags)
-    chars, linked, links = [0] * size, [0] * size, [0] * size
-    for at, data in page.pieces:
-        chars[at] += len(data) - data.count(" ")
-    tags = [1] * size
-    for at in range(size - 1, -1, -1):
-        if page.tags[at] == "a":
-            linked[at], links[at] = chars[at], links[at] + 1
-        if (above := page.parents[at]) >= 0:
-            chars[above] += chars[at]
-            linked[above] += linked[at]
-            links[above] += links[at]
-            tags[above] += tags[at]
-    usual = linked[0] / max(chars[0], 1)
-    out = []
-    for c, t, lc, lt in zip(chars, tags, linked, links, strict=True):
-        plain = max(c - lc, 1)
-        base = math.log(c / plain * lc + usual * c + math.e)
-        out.append(c / t * math.log(max(c, 1) / max(lc, 1) * t / max(lt, 1) + 1) / math.log(base + 1) if c else 0.0)
-    return out
+def _density(chars: int, tags: int, linked: int, links: int, usual: float) -> float:
+    """Composite text density, where `usual` is the page's share of linked characters."""
+    if not chars:
+        return 0.0
+    base = math.log(chars / max(chars - linked, 1) * linked + usual * chars + math.e)
+    return chars / tags * math.log(chars / max(linked, 1) * tags / max(links, 1) + 1) / math.log(base + 1)
+
+
+class _Counts:
+    """Characters, tags, linked characters and links of each element with all that lies in it."""
+
+    def __init__(self, page: _Page) -> None:
+        size = len(page.tags)
+        self.chars, self.tags, self.linked, self.links = [0] * size, [1] * size, [0] * size, [0] * size
+        for at, data in page.pieces:
+            self.chars[at] += len(data) - data.count(" ")
+        for at in range(size - 1, -1, -1):
+            if page.tags[at] == "a":
+                self.linked[at], self.links[at] = self.chars[at], self.links[at] + 1
+            if (above := page.parents[at]) >= 0:
+                for counts in (self.chars, self.tags, self.linked, self.links):
+                    counts[above] += counts[at]
+        self.usual = self.linked[0] / max(self.chars[0], 1)
+
+    def densities(self) -> list[float]:
+        return [_density(*counts, self.usual) for counts in zip(self.chars, self.tags, self.linked, self.links, strict=True)]
+
+
+def _joined(page: _Page, chosen: Callable[[int], bool]) -> str:
+    return " ".join("".join(data for at, data in page.pieces if chosen(at)).split())
 
 
 def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = _Page(html)
-    density = _densities(page)
+    counts = _Counts(page)
+    density = counts.densities()
     sums = [0.0] * len(density)
     for at in range(1, len(density)):
         sums[page.parents[at]] += density[at]
     best = max(range(len(sums)), key=lambda at: (sums[at] or density[at] / 2, -at))
+    while page.tags[best] in PARTS and page.parents[best] >= 0:  # a long paragraph stands for the section that it is in
+        best = page.parents[best]
     path = [best]
     while page.parents[path[-1]] >= 0:
         path.append(page.parents[path[-1]])
-    within = [i for i, at in enumerate(path) if page.tags[at] in ("article", "main")]
-    threshold = min(density[at] for at in path)
-    top = within[0] if within else 0
-    while not within and top + 1 < len(path) and page.tags[path[top]] in INLINE | {"p", "li", "td", "tr", "h1", "h2"} and density[path[top + 1]] >= threshold:
-        top += 1
-    first, last = path[top], page.last[path[top]]
-    return " ".join("".join(data for at, data in page.pieces if first <= at <= last).split())
+    whole = next((at for at in path if page.tags[at] in ("article", "main")), None)
+    if whole is not None:
+        return _joined(page, lambda at: whole <= at <= page.last[whole])
+    mostly_linked = [2 * linked > chars for linked, chars in zip(counts.linked, counts.chars, strict=True)]
+    threshold = min((density[at] for at in path[1:]), default=density[best])
+    threshold = min(threshold, _density(PARAGRAPH, 1, 0, 0, counts.usual))
+    above = set(path[1:])
+    found = [at for at in range(1, len(density)) if at not in above and density[at] >= threshold and not mostly_linked[at]]
+    first, last = min([best, *found]), max(page.last[at] for at in (best, *found))
+    top = next(at for at in path if at <= first and page.last[at] >= last)
+    # lists of links between the sections, and all that lies in them
+    left_out = [False] * len(density)
+    for at in range(top + 1, page.last[top] + 1):
+        inside = best <= at <= page.last[best]
+        left_out[at] = not inside and (left_out[page.parents[at]] or counts.links[at] > 1 and mostly_linked[at])
+    titles = [at for at in range(1, top) if page.tags[at] == "h1" and page.last[at] < top]
+    title = {i for at in titles for i in range(at, page.last[at] + 1)}
+    return _joined(page, lambda at: at in title or top <= at <= page.last[top] and not left_out[at])
 
 
 def extract_main_text(df: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

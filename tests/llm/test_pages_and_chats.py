@@ -20,6 +20,7 @@ TEXT = "Rain & wind It rained all daylong. Then it stopped. The wind turned to t
         (f"<body><header>Site</header><div id='content'>{ARTICLE}</div><div class='sidebar'><p>Other things that you may like to read.</p></div><form>Mail <input></form>", TEXT),
         (f"<main>{ARTICLE}<script>if (a < b) '</p>'</script><!-- <p>no</p> --><div class='cookie-notice'>We use them.</div><section id=comments><p>First!</p></section></main>", TEXT),
         ("<p>unclosed <b>bold<p title='a>b'>next", "unclosed bold next"),
+        (f"<body><div><h1>Rain</h1><p>{'long text ' * 90}</p><p>Short end.</p></div><div>Imprint</div>", f"Rain {'long text ' * 90}Short end."),
         ("plain & simple 1 < 2", "plain & simple 1 < 2"),
         ("", ""),
         (None, ""),
@@ -32,6 +33,17 @@ def test_article_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("sizes", [(500, 400), (500, 120), (120, 500)])
+def test_all_sections_of_a_page_without_article(sizes):
+    texts = [" ".join(f"{'word ' * (size // 5)}{size}{k}." for k in range(count)) for size, count in zip(sizes, (3, 2), strict=True)]
+    sections = ["".join(f"<p>{p}.</p>" for p in text.split(".") if p) for text in texts]
+    links = "<ul>" + "<li><a href='/x'>Another page of this site</a></li>" * 6 + "</ul>"
+    body = f"<div id='content'><h1>The title</h1><div>{sections[0]}</div>{links}<div><h2>Part two</h2>{sections[1]}</div></div>"
+    for rest in ("", f"<div>{links}</div><div>Imprint</div>"):
+        assert main_text(f"<body>{body}{rest}</body>") == f"The title {texts[0]} Part two {texts[1]}"
+    assert main_text(f"<body><div>{links}</div><h1>The title</h1><section>{sections[0]}</section><section>{sections[1]}</section>") == f"The title {texts[0]} {texts[1]}"
+
+
 @pytest.mark.parametrize("name", ["site-content has-sidebar", "no-sidebar", "post comments-open", "sidebar", "widget"])
 def test_wrappers_named_like_side_matter_stay(name):
     side = "<div class='sidebar-left'><p>Other things to read.</p></div><div id='comments-area'><article class='comment'>First!</article></div>"
