@@ -23,9 +23,14 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.where("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, once if it is repeated, and all documents without an id."""
+    groups = near_duplicates(docs.select("doc_id", "text")).where("doc_id is not null")
+    leading = groups.groupBy("doc_id").agg(F.max(F.col("component_id") == F.col("doc_id")).alias("leads"), (F.count("*") > 1).alias("repeated"))
+    leading = stored(leading.where("leads"), "leading")
+    single = docs.join(leading.where("not repeated"), "doc_id", "left_semi")
+    # only rows with repeated ids are compared by their texts
+    repeated = docs.join(leading.where("repeated"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.select(*docs.columns).unionByName(repeated.select(*docs.columns)).unionByName(docs.where("doc_id is null"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

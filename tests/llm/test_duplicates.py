@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from corpus_pipeline import drop_near_duplicates
 
 from strata.llm.components import connected_components
 from strata.llm.near_duplicates import near_duplicates
@@ -59,3 +60,11 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(1, 20)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {**dict.fromkeys(range(31), 0), **dict.fromkeys(range(100, 120), 100), 200: 200, 201: 200}
+
+
+def test_documents_without_id_stay_and_repeated_rows_go(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, text), (None, "no id"), (1, text), (1, text), (2, text), (3, "three"), (3, "three"), (3, "another three"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, text), (None, "no id"), (1, text), (3, "three"), (3, "another three"), (4, None)], key=str)
