@@ -1,9 +1,10 @@
-"""Secret scans: fixed patterns, and a character convolution network over every other long mixed token.
+"""Secret scans: fixed patterns, and a character convolution network over every other token that could be a credential.
 
-Patterns find assignments to names like `password` or `api_key`, cloud access ids and long hexadecimal runs. Every run of 16 or more token
-characters with a digit that no pattern covers is scored by the network from the run and the text around it. The network
-learns from labelled findings (a window of text and whether it is a secret); its scores are calibrated on a held-out part, and the
-threshold is the highest that still finds the demanded share of the held-out secrets. Without enough labelled findings the patterns stand alone.
+Patterns find assignments to names like `password` or `api_key`, cloud access ids and long hexadecimal runs. Every run of 8 or more token
+characters that no pattern covers is scored by the network from the run and the text around it; a window slides over long runs, and the
+highest score counts. The network learns from labelled findings (a window of text and whether it is a secret): the patterns' matches
+and other tokens. Its scores are calibrated on a held-out part, and the
+threshold is the highest that still finds the demanded share of the held-out secrets.
 
 Null texts count as empty. Spans are in code points with exclusive ends, ordered by start and then by kind. Other columns stay, but for
 those named as an output column.
@@ -34,9 +35,7 @@ LEAST = {"assign": 6, "access": 20, "hex": 24}
 HINT = r"(?i:(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=])|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
 TOKEN = np.zeros(256, dtype=bool)
 TOKEN[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")] = True
-DIGIT = np.zeros(256, dtype=bool)
-DIGIT[list(b"0123456789")] = True
-SHORTEST = 16
+SHORTEST = 8
 BEFORE, INSIDE, AFTER = 24, 32, 8
 WIDTH = BEFORE + INSIDE + AFTER
 
@@ -46,7 +45,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def long_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first and last byte (exclusive) of every run of SHORTEST or more token characters that has a digit."""
+    """Text, start and end (exclusive, in code points) of every run of SHORTEST or more token characters."""
     raw, bounds = flat_bytes(texts)
     part = np.zeros(len(raw) + 2, dtype=np.int8)
     part[1:-1] = TOKEN[raw]
@@ -56,11 +55,12 @@ def long_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     cut = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(raw))]
     cut = np.unique(cut[(part[cut] == 1) & (part[cut + 1] == 1)])
     starts, ends = np.sort(np.concatenate((starts, cut))), np.sort(np.concatenate((ends, cut)))
-    digits = np.concatenate(([0], np.cumsum(DIGIT[raw])))
-    kept = (ends - starts >= SHORTEST) & (digits[ends] > digits[starts])
+    kept = ends - starts >= SHORTEST
     starts, ends = starts[kept], ends[kept]
     owner = np.searchsorted(bounds, starts, side="right") - 1
-    return owner, starts - bounds[owner], ends - bounds[owner]
+    points = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))  # code points before each byte
+    first = points[bounds[owner]]
+    return owner, points[starts] - first, points[ends] - first
 
 
 def window(text: str, start: int, end: int) -> str:
@@ -68,6 +68,12 @@ def window(text: str, start: int, end: int) -> str:
     return text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : min(end, start + INSIDE)].ljust(INSIDE) + text[end : end + AFTER].ljust(AFTER)
 
 
+def windows_over(text: str, start: int, end: int) -> list[str]:
+    """Windows over a whole token, each half over the one before it; the last one ends with the token."""
+    last = max(start, end - INSIDE)
+    return [window(text, a, min(end, a + INSIDE)) for a in (*range(start, last, INSIDE // 2), last)]
+
+
 def scan(texts: pa.Array) -> Iterator[tuple[int, str, list[tuple[int, int, str]], list[tuple[int, int]]]]:
     """Number, text, pattern spans and uncovered candidates of each text that has any."""
     hinted = pc.match_substring_regex(texts, HINT).to_numpy(zero_copy_only=False)
@@ -76,13 +82,8 @@ def scan(texts: pa.Array) -> Iterator[tuple[int, str, list[tuple[int, int, str]]
     for i in np.flatnonzero(hinted | (np.diff(first) > 0)).tolist():
         text = texts[i].as_py()
         known = pattern_spans(text) if hinted[i] else []
-        some, raw = [], None if text.isascii() else text.encode()
-        for a, b in zip(starts[first[i] : first[i + 1]].tolist(), ends[first[i] : first[i + 1]].tolist(), strict=True):
-            if raw is not None:
-                a, b = (before := len(raw[:a].decode())), before + b - a
-            if not any(s < b and a < e for s, e, _ in known):
-                some.append((a, b))
-        yield i, text, known, some
+        some = zip(starts[first[i] : first[i + 1]].tolist(), ends[first[i] : first[i + 1]].tolist(), strict=True)
+        yield i, text, known, [(a, b) for a, b in some if not any(s < b and a < e for s, e, _ in known)]
 
 
 @dataclass
@@ -112,10 +113,24 @@ class SecretModel:
         return vectors, found.argmax(axis=1), np.maximum(found.max(axis=1), 0)
 
     def raw_scores(self, codes: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._features(codes[i : i + 2048])[2] @ self.weights + self.offset for i in range(0, len(codes), 2048)] or [np.empty(0)])
+        """The network's scores; what a character adds at each place of the filters is looked up, not multiplied anew."""
+        inner = self.letters.copy()
+        inner[:, -1] = 1.0
+        added = np.concatenate((self.letters, inner)) @ self.filters  # place in the filter, character outside or inside the token, filter
+        codes = codes.copy()
+        codes[:, BEFORE : BEFORE + INSIDE] += len(inner)
+        places = WIDTH - len(added) + 1
+        scores = [np.empty(0)]
+        for i in range(0, len(codes), 128):
+            found = added[0].take(codes[i : i + 128, :places], axis=0)
+            for k in range(1, len(added)):
+                found += added[k].take(codes[i : i + 128, k : k + places], axis=0)
+            scores.append(np.maximum(found.max(axis=1) + self.shifts, 0) @ self.weights + self.offset)
+        return np.concatenate(scores)
 
     def probabilities(self, windows: list[str]) -> np.ndarray:
-        return _logistic(self.slope * self.raw_scores(self.codes(windows)) + self.level) if windows else np.empty(0)
+        scores = [self.raw_scores(self.codes(windows[i : i + 16_384])) for i in range(0, len(windows), 16_384)]
+        return _logistic(self.slope * np.concatenate(scores) + self.level) if windows else np.empty(0)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -209,11 +224,12 @@ def find_secrets(df: DataFrame, model: SecretModel | None, text: str = "text", k
         places, windows = [], []
         for i, content, known, some in scan(texts):
             spans[i] = known
-            places += [(i, a, b) for a, b in some]
-            windows += [window(content, a, b) for a, b in some]
+            for a, b in some:
+                over = windows_over(content, a, b)
+                places += [(i, a, b)] * len(over)
+                windows += over
         if model is not None:
-            for hit in np.flatnonzero(model.probabilities(windows) >= model.threshold):
-                i, a, b = places[hit]
+            for i, a, b in dict.fromkeys(places[hit] for hit in np.flatnonzero(model.probabilities(windows) >= model.threshold)):
                 spans[i].append((a, b, "model"))
         ordered = (sorted(s, key=lambda x: (x[0], KINDS.index(x[2]))) for s in spans)
         return [pa.array([[{"kind": k, "start": a, "end": b} for a, b, k in s] for s in ordered], kind)]
