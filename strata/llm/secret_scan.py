@@ -2,8 +2,8 @@
 
 Patterns find assignments to names like `password` or `api_key`, cloud access ids and long hexadecimal runs. Every run of 8 or more token
 characters that no pattern covers is scored by the network from the run and the text around it; a window slides over long runs, and the
-highest score counts. The network learns from labelled findings (a window of text and whether it is a secret): the patterns' matches
-and other tokens. Its scores are calibrated on a held-out part, and the
+highest score counts. The network learns from labelled findings (a window of text and whether it is a secret): the patterns' matches in
+all documents, generated credentials of other forms, and ordinary tokens. Its scores are calibrated on a held-out part, and the
 threshold is the highest that still finds the demanded share of the held-out secrets.
 
 Null texts count as empty. Spans are in code points with exclusive ends, ordered by start and then by kind. Other columns stay, but for
@@ -12,9 +12,12 @@ those named as an output column.
 
 from __future__ import annotations
 
+import heapq
+import random
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -194,25 +197,76 @@ def _calibrate(model: SecretModel, codes: np.ndarray, truth: np.ndarray, recall:
     model.threshold = float((lowest + highest_other) / 2 if highest_other < lowest else lowest)
 
 
+def generated_findings(around: list[str], count: int, seed: int = 7) -> tuple[list[str], list[bool]]:
+    """Windows with invented passwords and keys of forms that no pattern covers, and as many with numbers, capitals and
+    other ordinary tokens.
+
+    They stand in the surroundings of the given windows, or at the end of a path, so that only the token tells them apart."""
+    rng = random.Random(seed)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    drawn = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
+    forms = (
+        lambda: drawn(lower + upper + digits, 6, 13) + rng.choice(digits) + rng.choice(upper),
+        lambda: drawn(lower + digits, 7, 14) + rng.choice(digits),
+        lambda: drawn(lower + upper, 16, 40),
+        lambda: drawn(lower + upper + digits + "+/", 20, 44),
+        lambda: drawn(lower, 2, 3) + rng.choice("_-") + drawn(lower + upper + digits, 20, 40),
+    )
+    words = ("documentation", "international", "understanding", "www.example.com/index.html", "well-known")
+    ordinary = (
+        lambda near: rng.choice(words),
+        lambda near: drawn(digits, 8, 16),
+        lambda near: drawn(digits, 3, 3) + "-" + drawn(digits, 4, 7),
+        lambda near: ".".join(drawn(digits, 2, 3) for _ in range(4)),
+        lambda near: (near[BEFORE : BEFORE + INSIDE].strip() or rng.choice(words)).upper(),
+        lambda near: (near[BEFORE : BEFORE + INSIDE].strip() or rng.choice(words)).upper(),
+    )
+    texts, labels = [], []
+    for i in range(2 * count):
+        secret = i < count
+        near = rng.choice(around) if around else " " * WIDTH
+        token = forms[i % len(forms)]() if secret else ordinary[i % len(ordinary)](near)
+        before, after = near[:BEFORE], near[BEFORE + INSIDE :]
+        if secret and i % 7 == 0:
+            before += rng.choice(("www.example.com/files/", "/home/data/", "example.org/a/b?key="))
+        text = before + token + after
+        texts.append(windows_over(text, len(before), len(before) + len(token))[-1])
+        labels.append(secret)
+    return texts, labels
+
+
+def _could_be_key(token: str) -> bool:
+    """Whether some part of a token mixes digits with letters, as keys do; such a token is no proof of a harmless one."""
+    return any(len(part) >= SHORTEST and not part.isalpha() and not part.isdigit() for part in re.split(r"[/_.=+-]", token))
+
+
 def labelled_findings(df: DataFrame, text: str = "text", *, max_documents: int = 20_000, max_findings: int = 6_000) -> tuple[list[str], list[bool]]:
-    """Windows labelled by the patterns, from a bounded sample of the documents: what a pattern matches is a secret, other
-    candidates are not. Documents and findings are drawn by a hash of their content, so equal tables give equal findings."""
+    """Labelled windows: what a pattern matches in any document, generated credentials, and other tokens from a bounded sample of the
+    documents as harmless ones. Documents and findings are drawn by a hash of their content, so equal tables give equal findings."""
     total = df.count()
     texts = df.select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
-    if total > max_documents:
-        texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_documents / total))
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, chunk in text_chunks(batch.column(0)):
-                rows = [(window(t, a, b), False) for _, t, known, some in scan(chunk) for a, b in some]
-                rows += [(window(t, m.start(1), m.end(1)), True) for _, t, known, _ in scan(chunk) for a, b, kind in known for m in [PATTERNS[kind].match(t, a)]]
-                yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in rows], pa.string()), pa.array([s for _, s in rows], pa.bool_())], names=["window", "secret"])
-
-    windows = texts.mapInArrow(found, "window string, secret boolean").distinct()
-    halves = [windows.where(F.col("secret") == kind).orderBy(F.xxhash64("window"), "window").limit(max_findings // 2) for kind in (True, False)]
-    rows = halves[0].unionByName(halves[1]).collect()
-    return [r.window for r in rows], [r.secret for r in rows]
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_documents / total)) if total > max_documents else texts
+    most = max_findings // 2
+
+    def matched(chunk: pa.Array) -> set[str]:
+        hinted = chunk.filter(pc.match_substring_regex(chunk, HINT)).to_pylist()
+        return {window(t, m.start(1), m.end(1)) for t in hinted for a, _, kind in pattern_spans(t) for m in [PATTERNS[kind].match(t, a)]}
+
+    def others(chunk: pa.Array) -> set[str]:
+        return {w for _, t, _, some in scan(chunk) for a, b in some if not _could_be_key(t[a:b]) for w in windows_over(t, a, b)}
+
+    def drawn(source: DataFrame, windows: Callable[[pa.Array], set[str]]) -> list[str]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for _, chunk in text_chunks(batch.column(0)):
+                    least = heapq.nsmallest(most, ((crc32(w.encode()), w) for w in windows(chunk)))
+                    yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in least], pa.int64()), pa.array([w for _, w in least], pa.string())], names=["place", "window"])
+
+        return [r.window for r in source.mapInArrow(run, "place bigint, window string").distinct().orderBy("place", "window").limit(most).collect()]
+
+    secrets, harmless = drawn(texts, matched), drawn(sample, others)
+    made, labels = generated_findings(harmless, most // 2)
+    return secrets + harmless + made, [True] * len(secrets) + [False] * len(harmless) + labels
 
 
 def find_secrets(df: DataFrame, model: SecretModel | None, text: str = "text", keep_text: bool = True) -> DataFrame:
