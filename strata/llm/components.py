@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.workspace import new_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The table written to the shared folder and read again, which cuts its lineage."""
+def stored(df: DataFrame, name: str, session: SparkSession | None = None) -> DataFrame:
+    """The table written to the shared folder and read again, in the session given or its own; this cuts its lineage."""
     folder = new_dir(df.sparkSession, name)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return (session or df.sparkSession).read.schema(df.schema).parquet(folder)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -82,12 +82,13 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
+def words(texts: pa.Array, lower: bool = False, apart: np.ndarray = SPACE) -> Words:
+    """The words between bytes for which `apart` is true."""
     raw, bounds = flat_bytes(texts)
     if lower:
         raw = LOWER[raw]
     inside = np.zeros(len(raw) + 1, dtype=bool)
-    np.logical_not(SPACE[raw], out=inside[:-1])
+    np.logical_not(apart[raw], out=inside[:-1])
     opens = inside[:-1].copy()
     opens[1:] &= ~inside[:-2]
     edges = bounds[:-1][np.diff(bounds) > 0]

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.lexical_search import search_documents
 from strata.llm.mixing import mix_sources
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.passages import remove_repeated_passages
@@ -16,6 +17,7 @@ from strata.llm.piece_encoding import piece_digests
 from strata.llm.quality import judge_documents
 from strata.llm.secret_scan import find_secrets, labelled_findings, train_secret_model, written_spans
 from strata.llm.token_counts import count_tokens
+from strata.llm.url_rules import judge_urls
 from strata.llm.vector_search import nearest_vectors
 from strata.llm.web_text import extract_main_text
 
@@ -26,6 +28,9 @@ TOKEN_LIMIT = 512
 # Target shares of long, medium and short documents; among languages English counts four times any other.
 MIX_WEIGHTS = {("long",): 0.4, ("medium",): 0.4, ("short",): 0.2, ("*", "en"): 4.0}
 
+# Sites by host, subdomains included, and start of the path.
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -90,3 +95,13 @@ def mix_documents(documents: DataFrame, max_epochs: int = 4) -> DataFrame:
 def weighted_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the training mix takes, in which epochs."""
     return mix_documents(table(spark, folder, "documents")).select("doc_id", "lang", "source", "epoch")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test questions and their sources."""
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each stored page may be used, by its address."""
+    return judge_urls(table(spark, folder, "pages"), spark.createDataFrame(SITE_RULES, "host string, path string, verdict string"))
