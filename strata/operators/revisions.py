@@ -84,23 +84,30 @@ def revision_changes(df: DataFrame) -> DataFrame:
     return changed.withColumn("delta", parse_double("new_value") - parse_double("old_value")).drop("_version")
 
 
+def measured_estimates(df: DataFrame) -> DataFrame:
+    """``value`` and standard error ``se`` of the current version of each estimate, where the
+    value is finite and the error finite and positive; no older version takes the place of others."""
+    current = latest_versions(df.select(*ESTIMATE_KEY, *LINE_KEY, "loaded_at", "Data_Value", "Data_Value_Std_Err"))
+    measured = current.select(*ESTIMATE_KEY, parse_double("Data_Value").alias("value"), parse_double("Data_Value_Std_Err").alias("se"))
+    return measured.where(is_finite(F.col("value")) & is_finite(F.col("se")) & (F.col("se") > 0))
+
+
+def yearly_estimates(df: DataFrame) -> DataFrame:
+    """The measured estimates whose YEAR is a single year of four digits."""
+    return measured_estimates(df).where(F.col("YEAR").rlike(r"\A[0-9]{4}\z"))
+
+
 def significant_changes(df: DataFrame, z_bound: float = 1.959964) -> DataFrame:
     """Changes of each current estimate from its counterpart of the year before, with the
     difference in units of both standard errors: real changes lie beyond ``z_bound``.
 
-    Only estimates with a finite value, a finite positive standard error and a four-digit
-    YEAR count. After the latest version is taken, a group of the window holds one row per year.
+    After the latest version is taken, a group of the window holds one row per year.
     """
-    v, se = parse_double("Data_Value"), parse_double("Data_Value_Std_Err")
-    current = latest_versions(df.select(*ESTIMATE_KEY, *LINE_KEY, "loaded_at", "Data_Value", "Data_Value_Std_Err"))
-    counted = current.select(*ESTIMATE_KEY, v.alias("value"), se.alias("_se")).where(
-        is_finite(F.col("value")) & is_finite(F.col("_se")) & (F.col("_se") > 0) & F.col("YEAR").rlike(r"\A[0-9]{4}\z")
-    )
     year = F.col("YEAR").cast("int")
     w = Window.partitionBy(*[c for c in ESTIMATE_KEY if c != "YEAR"]).orderBy(year)
-    before = [F.lag(c).over(w).alias(name) for c, name in ((year, "_year"), (F.col("value"), "prev_value"), (F.col("_se"), "_prev_se"))]
-    paired = counted.select("*", *before).where(F.col("_year") == year - 1)
-    z = (F.col("value") - F.col("prev_value")) / F.sqrt(F.col("_se") * F.col("_se") + F.col("_prev_se") * F.col("_prev_se"))
+    before = [F.lag(c).over(w).alias(name) for c, name in ((year, "_year"), (F.col("value"), "prev_value"), (F.col("se"), "_prev_se"))]
+    paired = yearly_estimates(df).select("*", *before).where(F.col("_year") == year - 1)
+    z = (F.col("value") - F.col("prev_value")) / F.sqrt(F.col("se") * F.col("se") + F.col("_prev_se") * F.col("_prev_se"))
     direction = F.when(F.col("z") > z_bound, "up").when(F.col("z") < -z_bound, "down").otherwise("none")
     return paired.withColumn("z", z).select(*ESTIMATE_KEY, "value", "prev_value", "z", direction.alias("direction"))
 

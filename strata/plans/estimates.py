@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import cleaning, codes, counts, export, models, quality, ranking, revisions, stats, trends, usage
+from strata.operators import cleaning, codes, counts, export, models, quality, ranking, revisions, smoothing, stats, trends, usage
 from strata.plans import analysis, report
 from strata.schema import AGE, ESTIMATE_KEY, LINEAGE_COLUMNS, STATE, USAGE
 from strata.sources import tables, workspace
@@ -293,6 +293,14 @@ def significant_estimate_changes(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.significant_changes(_estimates(spark, folder))
 
 
+def small_area_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.small_area_usage(_estimates(spark, folder))
+
+
+def usage_change_points(spark: SparkSession, folder: str, penalty: float = 10.0) -> DataFrame:
+    return smoothing.usage_change_points(_estimates(spark, folder), penalty)
+
+
 def publish_clean_estimates(spark: SparkSession, folder: str) -> DataFrame:
     clean = cleaning.split_clean(_estimates(spark, folder)).kept
     return clean.select(*LINEAGE_COLUMNS, "YEAR", "LocationAbbr", STATE, "Data_Value", "Sample_Size",

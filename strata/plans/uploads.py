@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import codes, revisions
+from strata.functions.text import parse_double, text_key
+from strata.operators import asof, codes, revisions
 from strata.plans import analysis, report
-from strata.schema import ESTIMATE_KEY
+from strata.schema import ESTIMATE_KEY, VERSION_ORDER
 from strata.sources import dialects, files, payloads, tables, workspace
 
 
@@ -114,6 +115,24 @@ def merge_uploads_into_estimates(spark: SparkSession, folder: str, out: str | No
     return merged.select(*ESTIMATE_KEY, "outcome", "changed_at", "source_id", "line_no", "Data_Value", "Sample_Size")
 
 
+def uploads_against_estimates_as_of(spark: SparkSession, folder: str, dialect: str = "quoted") -> DataFrame:
+    """Each uploaded estimate beside the published one that was valid when its file arrived.
+
+    ``outcome`` is ``new`` if nothing was published for the key by then, else ``same`` or ``different``.
+    """
+    ups = _uploads(spark, folder)
+    key = [text_key(c).alias(c) for c in ESTIMATE_KEY]
+    lines = payloads.parse_payloads(ups, dialect=dialect).rows.join(ups.select("upload_id", "uploaded_at"), "upload_id")
+    lines = lines.select("upload_id", F.col("line_no").cast("bigint"), "uploaded_at", *key, parse_double("Data_Value").alias("uploaded_value"))
+    published = tables.estimate_rows(spark, folder).select(*VERSION_ORDER, *key, parse_double("Data_Value").alias("published_value"))
+    beside = asof.join_as_of(lines, published, ESTIMATE_KEY, "uploaded_at", VERSION_ORDER)
+    same = F.equal_null("uploaded_value", F.col("version.published_value"))  # NaN equals NaN
+    outcome = F.when(F.col("version").isNull(), "new").when(same, "same").otherwise("different")
+    return beside.select(
+        "upload_id", "line_no", outcome.alias("outcome"), "version.batch_id", F.col("version.line_no").alias("batch_line_no"), "uploaded_value", "version.published_value"
+    )
+
+
 def upload_figures(spark: SparkSession, folder: str, k: int = 10, dialect: str = "plain") -> DataFrame:
     """Per-upload figures plus a ``lines`` row (all lines) per upload, from one pass over
     the payloads; uploads without any line get a zero total from a placeholder row."""
