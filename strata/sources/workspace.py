@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/strata/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder that is removed at the end of the block, with what was written to it."""
+    path = new_dir(spark, job)
+    try:
+        yield path
+    finally:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
