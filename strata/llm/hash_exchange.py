@@ -1,6 +1,6 @@
 """Moving very many hashes between tasks: packed into one binary value per sender and bucket, not a row each.
 
-Documents are divided into parts of about PART_DOCUMENTS by their key, hashes into as many buckets. A bucket's task
+Documents are divided into parts of about PART_BYTES of text, hashes into as many buckets. A bucket's task
 sees all copies of its hashes, sorts them with numpy, and answers each part with what concerns it.
 """
 
@@ -13,12 +13,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PART_DOCUMENTS = 2_000
+PART_BYTES = 8 << 20
 NO_KEY = 2**63 - 1
 
 
-def part_count(df: DataFrame) -> int:
-    return max(12, df.count() // PART_DOCUMENTS)
+def text_bytes(df: DataFrame, text: str) -> int:
+    return df.agg(F.sum(F.octet_length(F.col(f"`{text}`").cast("string")))).first()[0] or 0
+
+
+def part_count(size: int) -> int:
+    """Into how many parts texts of so many bytes are divided: a prime number, so that keys in regular steps use all of them."""
+    parts = max(13, size // PART_BYTES)
+    while any(parts % d == 0 for d in range(2, int(parts**0.5) + 1)):
+        parts += 1
+    return parts
 
 
 def key_column(key: str) -> Column:
@@ -52,8 +60,8 @@ def by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each value with the places where it stands, in their order."""
     order = np.argsort(groups, kind="stable")
     ordered = groups[order]
-    cuts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(order) else np.empty(0, dtype=np.int64)
-    for a, b in zip(cuts, np.append(cuts[1:], len(order)), strict=True):
+    cuts = runs(ordered)
+    for a, b in zip(cuts, np.append(cuts[1:], len(order))[: len(cuts)], strict=True):
         yield int(ordered[a]), order[a:b]
 
 

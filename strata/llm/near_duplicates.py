@@ -12,11 +12,11 @@ reach the bound:
 
 Candidates are first compared with one leader per n-gram, the document with the fewest n-grams of its own, which unites
 large groups of near copies along few pairs. Where a leading n-gram still stands in several components, the documents
-that it connects are multiplied with each other in square blocks of bounded size, so no link between components is
-missed. A block returns one link for each document that it joins to others, not all pairs.
+on its list are compared with each other, so no link between components is missed. Long lists are multiplied in square blocks of bounded size;
+a block returns one link for each document that it joins to others, not all pairs.
 
 Words are runs of characters other than ASCII white space, with A to Z in lower case. A document with fewer than n words has all of them as its only
-n-gram. Null and wordless texts have no n-grams and no links. Rows with a null key are not linked either. N-grams are compared by 64-bit hashes.
+n-gram. Null and wordless texts have no n-grams and no links. Rows with a null key are not linked either; rows with one key are each a document. N-grams are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components, stored
 from strata.llm.flat_text import mixed, text_chunks, window_hashes, window_starts, words
-from strata.llm.hash_exchange import NO_KEY, bucket_of, by_group, joined, key_column, pack_short, part_count, runs, short, unpack_short
+from strata.llm.hash_exchange import NO_KEY, PART_BYTES, bucket_of, by_group, joined, key_column, pack_short, part_count
+from strata.sources.workspace import temporary_dir
 
 BLOCK_DOCUMENTS = 500
+SHORT_LIST = 50
 COLUMNS = 8192
 
 
@@ -54,62 +56,81 @@ def text_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(owner[new], np.arange(len(sizes) + 1))
 
 
+def _part_ngrams(texts: pa.ChunkedArray, n: int, parts: int) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+    """The distinct n-grams of a part of the documents in order, how many of its documents hold each, and for each bucket where its own stand.
+
+    Equal texts in any order give equal answers, so what a bucket says about them needs no hashes."""
+    found = np.concatenate([np.empty(0, dtype=np.uint64), *(text_ngrams(some, n)[0] for _, some in text_chunks(texts))])
+    ngrams, counts = np.unique(found, return_counts=True)
+    return ngrams, counts, dict(by_group(bucket_of(ngrams, parts)))
+
+
+def _dealt(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Add the part of each document, and tell how many there are. Equal texts share a part, which then handles their n-grams only once; if they
+    fill more than a few parts, they are spread over as many as they need."""
+    copies = stored(docs.groupBy(F.xxhash64("text").alias("hash")).agg(F.sum(F.octet_length("text")).alias("bytes")), "copies")
+    parts = part_count(copies.agg(F.sum("bytes")).first()[0] or 0)
+    many = copies.where(F.col("bytes") > 4 * PART_BYTES).select("hash", F.ceil(F.col("bytes") / PART_BYTES).alias("spread"))  # one row for each four parts at most
+    spread = docs.withColumn("hash", F.xxhash64("text")).join(F.broadcast(many), "hash", "left")
+    place = F.pmod("hash", F.lit(parts)) + F.coalesce(F.pmod(F.xxhash64("key"), F.col("spread")), F.lit(0))
+    return spread.select("key", "text", F.pmod(place, F.lit(parts)).alias("part")), parts
+
+
 def measured_documents(df: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
-    """Key and number of n-grams of every document; those that may have a partner also have a digest of their n-grams, the n-grams
-    themselves, the first few by frequency, and how many stand in no other document."""
-    parts = part_count(df)
+    """A number, key and count of n-grams of every document; those that may have a partner also have a digest of their n-grams and, once in a part for equal
+    ones, the n-grams themselves, the first few by frequency, and how many stand in no other document.
+
+    Documents are dealt into parts and n-grams into buckets. A part sends each bucket its n-grams, and gets back a rough
+    scale of their frequency, one byte for each."""
     docs = df.select(key_column(key).alias("key"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
+    dealt, parts = _dealt(docs)
+    by_part = dealt.groupBy("part")
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for start, texts in text_chunks(batch.column(1)):
-                hashes, first = text_ngrams(texts, n)
-                part = np.repeat(keys[start : start + len(texts)] % parts, np.diff(first)).astype("<i4")
-                rows = [(b, pack_short(hashes[at]), part[at].tobytes()) for b, at in by_group(bucket_of(hashes, parts))]
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array([r[0] for r in rows], pa.int32()), "hashes": pa.array([r[1] for r in rows], pa.binary()), "parts": pa.array([r[2] for r in rows], pa.binary())})
+    def send(table: pa.Table) -> pa.Table:
+        ngrams, counts, buckets = _part_ngrams(table["text"], n, parts)
+        rows = [(b, pack_short(ngrams[at]), np.minimum(counts[at], 65_535).astype("<u2").tobytes()) for b, at in buckets.items()]
+        part = pa.array([table["part"][0].as_py()] * len(rows), pa.int64())
+        return pa.table({"part": part, "bucket": pa.array([r[0] for r in rows], pa.int32()), "hashes": pa.array([r[1] for r in rows], pa.binary()), "counts": pa.array([r[2] for r in rows], pa.binary())})
 
     def count(table: pa.Table) -> pa.Table:
-        hashes, part = unpack_short(table), joined(table["parts"], "<i4")
-        order = np.argsort(hashes, kind="stable")
-        starts = runs(hashes[order])
-        counts = np.diff(np.append(starts, len(order)))
-        level = np.repeat(np.minimum(255, 8 * np.log2(counts)).astype(np.uint8), counts)  # a rough scale of the frequency
-        order, level = order[level > 0], level[level > 0]
-        pairs = np.lexsort((hashes[order], part[order]))
-        hashes, part, level = hashes[order][pairs], part[order][pairs], level[pairs]
-        new = np.ones(len(hashes), dtype=bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (part[1:] != part[:-1])
-        hashes, part, level = hashes[new], part[new], level[new]
-        rows = [(p, pack_short(hashes[at]), level[at].tobytes()) for p, at in by_group(part)]
-        bucket = pa.array([table["bucket"][0].as_py()] * len(rows), pa.int32())
-        return pa.table({"part": pa.array([r[0] for r in rows], pa.int64()), "bucket": bucket, "hashes": pa.array([r[1] for r in rows], pa.binary()), "levels": pa.array([r[2] for r in rows], pa.binary())})
+        packed = table["hashes"].to_pylist()
+        _, which = np.unique(np.frombuffer(b"".join(packed), dtype="<u4"), return_inverse=True)
+        total = np.bincount(which, weights=joined(table["counts"], "<u2"))
+        level = np.minimum(255, 8 * np.log2(total)).astype(np.uint8)[which]
+        ends = np.cumsum([len(p) // 4 for p in packed])
+        levels = [level[a:b].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends, strict=True)]
+        return pa.table({"part": table["part"], "bucket": table["bucket"], "levels": pa.array(levels, pa.binary())})
 
     def measure(left: pa.Table, right: pa.Table) -> pa.Table:
-        known, levels = unpack_short(right), joined(right["levels"], "u1")
-        order = np.argsort(known)
-        known, levels = np.append(known[order], np.uint64(2**64 - 1)), np.append(levels[order], np.uint8(0))
+        known, _, buckets = _part_ngrams(left["text"], n, parts)
+        levels = np.zeros(len(known), dtype=np.uint8)
+        for bucket, packed in zip(right["bucket"].to_pylist(), right["levels"].to_pylist(), strict=True):
+            levels[buckets[bucket]] = np.frombuffer(packed, dtype=np.uint8)
         out: dict[str, list] = {c: [] for c in ("size", "digest", "own", "ngrams", "leading")}
-        for _, texts in text_chunks(left["text"]):
+        seen: set[tuple[int, int]] = set()
+        has_key = left["key"].to_numpy() != NO_KEY
+        for start, texts in text_chunks(left["text"]):
             hashes, first = text_ngrams(texts, n)
-            wanted = short(hashes, parts)
-            at = np.searchsorted(known, wanted)
-            level = np.where(known[at] == wanted, levels[at], np.uint8(0))
+            level = levels[np.searchsorted(known, hashes)]
             alone = np.diff(np.concatenate(([0], np.cumsum(level == 0)))[first])
-            for i, (a, b, own) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), alone.tolist(), strict=True)):
+            for a, b, own, named in zip(first[:-1].tolist(), first[1:].tolist(), alone.tolist(), has_key[start : start + len(texts)].tolist(), strict=True):
                 spare = (b - a) - -(-(b - a) * percent // 100)  # n-grams that a partner may lack
-                some = b > a and own <= spare
+                some = named and b > a and own <= spare
+                digest = int(mixed(hashes[a:b]).sum().view(np.int64)) if some else None
+                new = some and (b - a, digest) not in seen
+                seen.add((b - a, digest))
                 out["size"].append(b - a)
                 out["own"].append(own)
-                out["digest"].append(int(mixed(hashes[a:b]).sum().view(np.int64)) if some else None)
-                out["ngrams"].append(hashes[a:b].tobytes() if some else None)
-                out["leading"].append(hashes[a:b][np.lexsort((hashes[a:b], level[a:b]))[own : spare + 1]].view(np.int64) if some else None)
+                out["digest"].append(digest)
+                out["ngrams"].append(hashes[a:b].tobytes() if new else None)
+                out["leading"].append(hashes[a:b][np.lexsort((hashes[a:b], level[a:b]))[own : spare + 1]].view(np.int64) if new else None)
         kinds = {"size": pa.int64(), "digest": pa.int64(), "own": pa.int64(), "ngrams": pa.binary(), "leading": pa.list_(pa.int64())}
-        return pa.table({"key": left["key"].cast(pa.int64()), **{c: pa.array(v, kinds[c]) for c, v in out.items()}})
+        row = (left["part"][0].as_py() << 32) + np.arange(len(left)) if len(left) else np.empty(0, dtype=np.int64)
+        return pa.table({"row": pa.array(row, pa.int64()), "key": left["key"].cast(pa.int64()), **{c: pa.array(v, kinds[c]) for c, v in out.items()}})
 
-    by_part = docs.withColumn("part", F.pmod("key", F.lit(parts)).cast("bigint"))
-    frequent = docs.mapInArrow(send, "bucket int, hashes binary, parts binary").groupBy("bucket").applyInArrow(count, "part bigint, bucket int, hashes binary, levels binary")
-    return by_part.groupBy("part").cogroup(frequent.groupBy("part")).applyInArrow(measure, "key bigint, size bigint, digest bigint, own bigint, ngrams binary, leading array<bigint>")
+    sent = by_part.applyInArrow(send, "part bigint, bucket int, hashes binary, counts binary")
+    levels = sent.groupBy("bucket").applyInArrow(count, "part bigint, bucket int, levels binary")
+    return by_part.cogroup(levels.groupBy("part")).applyInArrow(measure, "row bigint, key bigint, size bigint, digest bigint, own bigint, ngrams binary, leading array<bigint>")
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,18 +151,21 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) that reach the bound."""
-    side = lambda name: documents.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("ngrams").alias(f"ngrams_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "ngrams_a", "ngrams_b")
+    """Those of the pairs (a, b) that reach the bound.
+
+    The pairs are stored first, so that Spark knows their size and only moves the n-grams of documents that take part."""
+    pairs = stored(pairs, "pairs")
+    side = lambda name: documents.select(F.col("row").alias(name), F.col("size").alias(f"size_{name}"), F.col("ngrams").alias(f"ngrams_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b").join(pairs.select("b"), "b", "left_semi"), "b").select("a", "b", "size_a", "size_b", "ngrams_a", "ngrams_b")
     counted = both.mapInArrow(_overlaps, "a bigint, b bigint, size_a bigint, size_b bigint, shared bigint")
     return counted.where(F.col("shared") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("shared")) * percent).select("a", "b")
 
 
 def _multiply(table: pa.Table, percent: int) -> pa.Table:
-    """Links among the documents of one block, as a star around the smallest key of each group that they join.
+    """Links among the documents of one block, as a star around the smallest number of each group that they join.
 
     The rows of the sparse incidence matrix are multiplied with each other in slices of columns, which adds up the overlaps."""
-    keys, packed = table["key"].to_numpy(), table["ngrams"].to_pylist()
+    keys, packed = table["row"].to_numpy(), table["ngrams"].to_pylist()
     sizes = np.array([len(p) // 8 for p in packed])
     ngrams, column = np.unique(np.frombuffer(b"".join(packed), dtype="<u8"), return_inverse=True)
     row = np.repeat(np.arange(len(keys)), sizes)
@@ -171,44 +195,61 @@ def _multiply(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": keys[joins], "b": first[joins]})
 
 
-def _links_between(leading: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Links among documents that leading n-grams (columns ngram and key) connect; enough of them to join whatever is linked."""
-    least = leading.groupBy("ngram").agg(F.min("key").alias("b"))
-    clusters = connected_components(leading.join(least, "ngram").select(F.col("key").alias("a"), "b")).select(F.col("node").alias("key"), F.col("component").alias("cluster"))
-    sides = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("sides"))
-    dealt = documents.select("key", "ngrams").join(clusters.join(sides, "cluster"), "key").withColumn("side", F.pmod(F.xxhash64("key"), F.col("sides")).cast("int"))
-    # every pair of sides meets in one block
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
-    blocks = dealt.select("cluster", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "key", "ngrams")
-    return blocks.groupBy("cluster", "low", "high").applyInArrow(lambda table: _multiply(table, percent), "a bigint, b bigint")
-
-
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _links_between(leading: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links between components: of the documents on one n-gram's list (columns ngram, row, size and component), enough to join whatever is linked.
+
+    Short lists give pairs, each of which is compared once. Long ones are dealt into sides, and every two sides are multiplied as one block."""
+    lists = leading.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("rows"))
+    # n-grams of one passage lead the same documents; one of them is enough
+    lists = stored(lists.where("low < high").groupBy("n", "rows").agg(F.min("ngram").alias("ngram")), "lists")
+    placed = leading.join(lists.select("ngram", "n"), "ngram")
+    side = lambda name: placed.where(F.col("n") <= SHORT_LIST).select("ngram", F.col("row").alias(name), F.col("size").alias(f"size_{name}"), F.col("component").alias(f"component_{name}"))
+    pairs = side("a").join(side("b"), "ngram").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & _sizes_fit(F.col("size_a"), F.col("size_b"), percent))
+    few = _links(pairs.select("a", "b").distinct(), documents, percent)
+    sides = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
+    dealt = placed.where(F.col("n") > SHORT_LIST).withColumn("side", F.pmod(F.xxhash64("row"), sides).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))  # every pair of sides meets in one block
+    dealt = stored(dealt.select("ngram", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "row"), "blocks")
+    blocks = dealt.join(documents.select("row", "ngrams"), "row")
+    return few.unionByName(blocks.groupBy("ngram", "low", "high").applyInArrow(lambda table: _multiply(table, percent), "a bigint, b bigint"))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", *, n: int = 5, percent: int = 80) -> DataFrame:
     """Key, n_shingles and component_id (the smallest key that links lead to, the row's own included) of each row.
 
     Two documents are linked if their sets of n-grams have a Jaccard similarity of at least `percent` hundredths."""
-    measured = stored(measured_documents(df, key, text, n, percent), "ngrams")
-    possible = measured.where(F.col("ngrams").isNotNull() & (F.col("key") != NO_KEY))
-    classes = stored(possible.groupBy("digest", "size").agg(F.min("key").alias("class")), "classes")
-    single = stored(possible.join(classes.select(F.col("class").alias("key")), "key", "left_semi").dropDuplicates(["key"]), "ngrams")
-    leading = single.select("key", "size", "own", F.explode("leading").alias("ngram"))
-    leaders = leading.groupBy("ngram").agg(F.min(F.struct("own", "key", "size")).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    stars = leading.join(leaders, "ngram").where((F.col("key") != F.col("leader.key")) & _sizes_fit(F.col("size"), F.col("leader.size"), percent))
-    # each document meets the leader with which it shares the most
-    stars = stars.groupBy("key", F.col("leader.key").alias("leader")).count().groupBy("key").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b"))
-    near = stored(_links(stars.select(F.col("key").alias("a"), "b"), single, percent), "links")
-    joined_up = connected_components(near).withColumnRenamed("node", "key")
-    placed = leading.join(joined_up, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    open_ngrams = placed.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("ngram")
-    placed = stored(placed.join(open_ngrams, "ngram", "left_semi").select("ngram", "key", "component"), "leading")
-    more = _links_between(placed, single, percent)
-    components = connected_components(near.unionByName(more)).withColumnRenamed("node", "class")
-    classes = classes.join(components, "class", "left").select("digest", "size", F.coalesce("component", "class").alias("component"))
-    own = measured.select("key", "size", F.when(F.col("key") != NO_KEY, F.col("digest")).alias("digest"))
-    return own.join(classes, ["digest", "size"], "left").select(
-        F.nullif("key", F.lit(NO_KEY)).alias(key), F.col("size").alias("n_shingles"), F.nullif(F.coalesce("component", "key"), F.lit(NO_KEY)).alias("component_id")
+    spark = df.sparkSession
+    with temporary_dir(spark, "ngrams") as folder:
+        measured = measured_documents(df, key, text, n, percent)
+        measured.write.parquet(folder)
+        measured = spark.read.schema(measured.schema).parquet(folder)
+        classes = _class_components(measured, percent)
+        sizes = stored(measured.select("key", "size", "digest"), "sizes")
+    return sizes.join(classes, ["digest", "size"], "left").select(
+        F.nullif("key", F.lit(NO_KEY)).alias(key), F.col("size").alias("n_shingles"), F.nullif(F.coalesce("first", "key"), F.lit(NO_KEY)).alias("component_id")
     )
+
+
+def _class_components(measured: DataFrame, percent: int) -> DataFrame:
+    """For each class of equal documents (digest and size), the smallest key that links lead to."""
+    possible = measured.where("digest is not null")
+    first = F.min(F.when(F.col("ngrams").isNotNull(), F.col("row"))).alias("row")
+    classes = stored(possible.groupBy("digest", "size").agg(F.min("key").alias("key"), first), "classes")
+    leading = stored(measured.join(classes.select("row"), "row", "left_semi").select("row", "size", "own", F.explode("leading").alias("ngram")), "leading")
+    leaders = leading.groupBy("ngram").agg(F.min(F.struct("own", "row", "size")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+    stars = leading.join(leaders, "ngram").where((F.col("row") != F.col("leader.row")) & _sizes_fit(F.col("size"), F.col("leader.size"), percent))
+    # each document meets the leader with which it shares the most
+    stars = stars.groupBy("row", F.col("leader.row").alias("leader")).count().groupBy("row").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b"))
+    compared = measured.where("ngrams is not null")
+    near = stored(_links(stars.select(F.col("row").alias("a"), "b"), compared, percent), "links")
+    joined_up = connected_components(near).withColumnRenamed("node", "row")
+    placed = leading.join(joined_up, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    more = _links_between(placed.select("ngram", "row", "size", "component"), compared, percent)
+    components = connected_components(near.unionByName(more)).withColumnRenamed("node", "row")
+    classes = classes.join(components, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    names = classes.groupBy("component").agg(F.min("key").alias("first"))
+    return stored(classes.join(names, "component").select("digest", "size", "first"), "classes")

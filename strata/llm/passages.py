@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.flat_text import Words, text_chunks, window_hashes, window_starts, words
-from strata.llm.hash_exchange import NO_KEY, bucket_of, by_group, joined, key_column, pack_short, part_count, runs, short, unpack_short
+from strata.llm.hash_exchange import NO_KEY, bucket_of, by_group, joined, key_column, pack_short, part_count, runs, short, text_bytes, unpack_short
 
 
 def _halves(found: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,7 +41,7 @@ def _owner(found: Words, at: np.ndarray) -> np.ndarray:
 
 def remove_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 13) -> DataFrame:
     """Key, n_words, n_removed and kept_text (the kept words joined by one space) of each row."""
-    parts = part_count(df)
+    parts = part_count(text_bytes(df, text))
     docs = df.select(key_column(key).alias("key"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
 
     def send_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
