@@ -240,21 +240,27 @@ def _could_be_key(token: str) -> bool:
     return any(len(part) >= SHORTEST and not part.isalpha() and not part.isdigit() for part in re.split(r"[/_.=+-]", token))
 
 
+def _ordinary_windows(texts: pa.Array) -> set[str]:
+    return {w for _, t, _, some in scan(texts) for a, b in some if not _could_be_key(t[a:b]) for w in windows_over(t, a, b)}
+
+
+def _sample(texts: DataFrame, most: int) -> DataFrame:
+    """About so many of the texts, chosen by a hash of their content."""
+    total = texts.count()
+    return texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * most / total)) if total > most else texts
+
+
 def labelled_findings(df: DataFrame, text: str = "text", *, max_documents: int = 20_000, max_findings: int = 6_000) -> tuple[list[str], list[bool]]:
     """Labelled windows: what a pattern matches in any document, generated credentials, and other tokens from a bounded sample of the
     documents as harmless ones. Documents and findings are drawn by a hash of their content, so equal tables give equal findings."""
-    total = df.count()
     texts = df.select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_documents / total)) if total > max_documents else texts
+    sample = _sample(texts, max_documents)
     most = max_findings // 2
 
     def matched(chunk: pa.Array) -> set[str]:
         hinted = chunk.filter(pc.match_substring_regex(chunk, HINT)).to_pylist()
         return {window(t, m.start(1), m.end(1)) for t in hinted for a, _, kind in pattern_spans(t) for m in [PATTERNS[kind].match(t, a)]}
 
-    def others(chunk: pa.Array) -> set[str]:
-        return {w for _, t, _, some in scan(chunk) for a, b in some if not _could_be_key(t[a:b]) for w in windows_over(t, a, b)}
-
     def drawn(source: DataFrame, windows: Callable[[pa.Array], set[str]]) -> list[str]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -264,11 +270,41 @@ def labelled_findings(df: DataFrame, text: str = "text", *, max_documents: int =
 
         return [r.window for r in source.mapInArrow(run, "place bigint, window string").distinct().orderBy("place", "window").limit(most).collect()]
 
-    secrets, harmless = drawn(texts, matched), drawn(sample, others)
+    secrets, harmless = drawn(texts, matched), drawn(sample, _ordinary_windows)
     made, labels = generated_findings(harmless, most // 2)
     return secrets + harmless + made, [True] * len(secrets) + [False] * len(harmless) + labels
 
 
+def _mistaken(sample: DataFrame, model: SecretModel, most: int) -> list[str]:
+    """The ordinary tokens that the model is most sure are secrets, each window once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, chunk in text_chunks(batch.column(0)):
+                windows = sorted(_ordinary_windows(chunk))
+                scores = model.probabilities(windows)
+                first = np.argsort(-scores, kind="stable")[:most]
+                first = first[scores[first] >= model.threshold / 2]
+                yield pa.RecordBatch.from_arrays([pa.array(scores[first]), pa.array([windows[i] for i in first], pa.string())], names=["score", "window"])
+
+    return [r.window for r in sample.mapInArrow(run, "score double, window string").distinct().orderBy(F.desc("score"), "window").limit(most).collect()]
+
+
+def fit_secret_model(df: DataFrame, text: str = "text", *, rounds: int = 4, max_documents: int = 20_000, max_findings: int = 6_000) -> SecretModel:
+    """A model for these documents. After each training the ordinary tokens that it takes for secrets, in a bounded sample
+    of the documents, join the harmless findings, and it is trained anew."""
+    windows, labels = labelled_findings(df, text, max_documents=max_documents, max_findings=max_findings)
+    model = train_secret_model(windows, labels)
+    sample = _sample(df.select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text")), max_documents)
+    for _ in range(rounds):
+        more = _mistaken(sample, model, max_findings // 2)
+        if not more:
+            break
+        windows, labels = windows + more, labels + [False] * len(more)
+        model = train_secret_model(windows, labels)
+    return model
+
+
 def find_secrets(df: DataFrame, model: SecretModel | None, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add `secrets`: an array of structs of kind, start and end; kind `model` marks what only the network finds."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
