@@ -13,9 +13,9 @@ from strata.llm.lexical_search import search_documents
 from strata.llm.mixing import mix_sources
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.passages import remove_repeated_passages
-from strata.llm.piece_encoding import piece_digests
+from strata.llm.piece_encoding import count_pieces, piece_digests
 from strata.llm.quality import judge_documents
-from strata.llm.secret_scan import find_secrets, labelled_findings, train_secret_model, written_spans
+from strata.llm.secret_scan import find_secrets, fit_secret_model, written_spans
 from strata.llm.token_counts import count_tokens
 from strata.llm.url_rules import judge_urls
 from strata.llm.vector_search import nearest_vectors
@@ -58,7 +58,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by kind, and where they stand."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    found = find_secrets(documents, train_secret_model(*labelled_findings(documents)), keep_text=False)
+    found = find_secrets(documents, fit_secret_model(documents), keep_text=False)
     fixed = F.filter("secrets", lambda s: s["kind"] != "model")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(written_spans(fixed), 256).alias("base_sha256"), written_spans(F.col("secrets")).alias("spans"))
@@ -86,10 +86,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, max_epochs: int = 4) -> DataFrame:
-    """Documents mixed by length class, language and source to the target shares, as many tokens as there are in all."""
+    """Documents mixed by length class, language and source to the target shares, as many tokens as there are in all.
+
+    Tokens are those that the encoder makes of the texts."""
     length = F.length("text")
     kind = F.when(length >= 4000, "long").when(length >= 1000, "medium").otherwise("short")
-    return mix_sources(documents, {"domain": kind, "lang": F.col("lang"), "source": F.col("source")}, MIX_WEIGHTS, max_epochs=max_epochs)
+    levels = {"domain": kind, "lang": F.col("lang"), "source": F.col("source")}
+    return mix_sources(documents, levels, MIX_WEIGHTS, tokens=lambda df: count_pieces(df, tokenizer_file(PIECE_MODEL)), max_epochs=max_epochs)
 
 
 def weighted_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,20 +6,21 @@ a short child can't take goes to its siblings first; only what a whole branch ca
 branches beside it. A leaf's budget is then whole epochs of its documents and, from one more epoch, the documents that come first in
 a seeded order as long as their tokens fit.
 
-Tokens are words separated by spaces unless a column with counts is named. Null tree values form a branch of their own, nodes without a given weight weigh
+Tokens are words separated by white space unless a column with counts, or a function that counts them, is given. Null tree values form a branch of their own, nodes without a given weight weigh
 1, and documents without tokens follow their place in the order. Rows with one key are taken together. Other columns pass unchanged; an input column called epoch is replaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import stored
 
-SLICES = 4096
+SLICES = 256
+SLICE_ROWS = 10_000  # a larger slice is cut again
 
 
 def _place(seed: int, epoch: Column, key: Column) -> Column:
@@ -62,6 +63,31 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: Mapping[tuple[st
     return leaves.select(*levels, "tokens").join(above.withColumnRenamed("parent_budget", "budget"), levels)
 
 
+def _last_places(ordered: DataFrame, names: list[str]) -> DataFrame:
+    """Where each leaf's budget for its last epoch (`rest`) ends in the order of places: the first place, `stop`, that doesn't fit.
+
+    Sums over slices of the order lead to the slice where the budget ends. It is cut again while it is large, and only its
+    rows are put in order."""
+    cut = ordered.select(*names, F.lit(0).cast("bigint").alias("low"), F.lit(0).cast("bigint").alias("before")).distinct()
+    width = 2**62
+    while True:
+        width //= SLICES
+        inside = ordered.join(cut, names).where((F.col("place") >= F.col("low")) & (F.col("place") - F.col("low") < width * SLICES))
+        inside = inside.withColumn("low", F.col("low") + F.floor((F.col("place") - F.col("low")) / width) * width)
+        so_far = Window.partitionBy(*names).orderBy("low")
+        slices = inside.groupBy(*names, "low", "rest", "before").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
+        slices = slices.withColumn("end", F.col("before") + F.sum("tokens").over(so_far))
+        last = slices.where("end > rest").groupBy(*names).agg(F.min(F.struct("low", (F.col("end") - F.col("tokens")).alias("before"), "rows")).alias("last"))
+        cut = stored(last.select(*names, "last.*"), "slices")
+        if width < SLICES or (cut.agg(F.max("rows")).first()[0] or 0) <= SLICE_ROWS:
+            break
+        cut = cut.drop("rows")
+    in_order = Window.partitionBy(*names).orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    edge = ordered.join(cut, names).where((F.col("place") >= F.col("low")) & (F.col("place") - F.col("low") < width))
+    edge = edge.withColumn("end", F.col("before") + F.sum("tokens").over(in_order))
+    return edge.where("end > rest").groupBy(*names).agg(F.min("place").alias("stop"))
+
+
 def mix_sources(
     df: DataFrame,
     levels: Mapping[str, Column],
@@ -69,7 +95,7 @@ def mix_sources(
     *,
     key: str = "doc_id",
     text: str = "text",
-    tokens: str | None = None,
+    tokens: str | Callable[[DataFrame], DataFrame] | None = None,
     total: float | None = None,
     max_epochs: int = 4,
     seed: int = 1,
@@ -77,26 +103,22 @@ def mix_sources(
     """The documents of the mix, one row for each epoch (from 1) that holds them; the input's columns and `epoch`.
 
     `levels` names the tree's levels from the top with their expressions; `weights` gives the weight among siblings by path, with
-    `*` for any value of a level."""
+    `*` for any value of a level. `tokens` names a column with each document's tokens, or is a function that replaces the text column of a
+    table by their number in a column `tokens`."""
     names = [f"__{name}" for name in levels]
     placed = df.drop("epoch").withColumns({name: F.coalesce(value.cast("string"), F.lit("")) for name, value in zip(names, levels.values(), strict=True)})
     placed = placed.withColumn("__key", F.coalesce(F.col(f"`{key}`").cast("string"), F.lit("")))
-    spaced = F.size(F.array_remove(F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), " "), ""))
-    amount = F.coalesce(F.col(f"`{tokens}`"), F.lit(0)) if tokens else spaced
-    counted = stored(placed.select(*names, "__key", amount.cast("bigint").alias("tokens")), "tokens")
+    if callable(tokens):
+        counted = tokens(placed.select(*names, "__key", F.col(f"`{text}`").alias("text")))
+    else:
+        words = F.size(F.array_remove(F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), r"[ \t-\r]+"), ""))
+        counted = placed.select(*names, "__key", (F.coalesce(F.col(f"`{tokens}`"), F.lit(0)) if tokens else words).alias("tokens"))
+    counted = stored(counted.select(*names, "__key", F.col("tokens").cast("bigint")), "tokens")
     leaves = counted.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     plan = leaf_budgets(leaves, names, weights, total, max_epochs)
     whole = F.floor(F.coalesce(F.col("budget") / F.nullif("tokens", F.lit(0)), F.lit(0.0)) + 1e-9)
     plan = stored(plan.select(*names, whole.alias("epochs"), (F.col("budget") - whole * F.col("tokens")).alias("rest")), "mix")
-    # the part epoch: sums over slices of the order lead to the slice where the budget ends, and only its rows are put in order
-    ordered = counted.join(plan, names).withColumn("place", _place(seed, F.col("epochs"), F.col("__key"))).withColumn("slice", F.floor(F.col("place") / (2**62 // SLICES)))
-    so_far = Window.partitionBy(*names).orderBy("slice")
-    slices = ordered.groupBy(*names, "slice", "rest").agg(F.sum("tokens").alias("tokens")).withColumn("end", F.sum("tokens").over(so_far))
-    last = slices.where("end > rest").groupBy(*names).agg(F.min(F.struct("slice", (F.col("end") - F.col("tokens")).alias("before"))).alias("last"))
-    last = last.select(*names, F.col("last.slice").alias("slice"), F.col("last.before").alias("before"))
-    in_slice = Window.partitionBy(*names).orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    edge = ordered.join(last, [*names, "slice"]).withColumn("end", F.col("before") + F.sum("tokens").over(in_slice))
-    edge = edge.where("end > rest").groupBy(*names).agg(F.min("place").alias("stop"))
+    edge = _last_places(counted.join(plan, names).withColumn("place", _place(seed, F.col("epochs"), F.col("__key"))), names)
     limits = plan.join(edge, names, "left").select(*names, F.col("epochs").alias("__epochs"), F.coalesce("stop", F.lit(2**62)).alias("__stop"), F.col("rest").alias("__rest"))
     limits = stored(limits, "mix")
     chosen = placed.join(limits, names)

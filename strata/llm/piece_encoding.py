@@ -230,6 +230,12 @@ def encode_pieces(df: DataFrame, model_path: str, text: str = "text", ids: str =
     return add_from_texts(df, text, {ids: "array<int>"}, lambda texts: _id_columns(piece_model(model), texts))
 
 
+def count_pieces(df: DataFrame, model_path: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
+    """Replace the text by the number of its token ids, begin and end ids included."""
+    model = _read(model_path)
+    return add_from_texts(df, text, {tokens: "bigint"}, lambda texts: [pa.array(np.diff(piece_model(model).encode(texts)[1]))], keep_text=False)
+
+
 def decode_pieces(df: DataFrame, model_path: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """Add the column `text`: what the library's decoder makes of the ids. Null ids give an empty text, null ids within are skipped."""
     model = _read(model_path)

@@ -68,6 +68,35 @@ def test_mix_meets_its_budget_and_repeats_itself(spark, documents, nothing):
     assert mix_sources(nothing, {"lang": F.col("lang")}, {}).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_mix_meets_its_targets_in_real_tokens(spark):
+    """Texts on one line, on many, and in a script without spaces, against plain counting with the library."""
+    import sentencepiece
+    from strata.llm.jobs import PIECE_MODEL, tokenizer_file
+    from strata.llm.piece_encoding import count_pieces
+
+    model = tokenizer_file(PIECE_MODEL)
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    texts = {"plain": "some words in a row ", "lines": "one\nline\neach\n", "dense": "漢字仮名交文"}
+    rows = [(i, texts[s] * (1 + i % 9), s) for i, s in enumerate(["plain", "lines", "dense"] * 400)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    size = {i: len(library.encode(t)) + 2 for i, t, _ in rows}
+    total = 0.3 * sum(size.values())
+    got = mix_sources(df, {"source": F.col("source")}, {("plain",): 2.0}, tokens=lambda d: count_pieces(d, model), total=total, max_epochs=3).collect()
+    for source, share in (("plain", 0.5), ("lines", 0.25), ("dense", 0.25)):
+        taken = sum(size[r.doc_id] for r in got if r.source == source)
+        assert total * share - max(size.values()) <= taken <= total * share
+
+
+def test_a_large_last_slice_is_cut_again(spark, monkeypatch):
+    df = spark.createDataFrame([(i, "a b c", f"s{i % 2}") for i in range(3_000)], "doc_id int, text string, source string")
+    mix = lambda: sorted(r.doc_id for r in mix_sources(df, {"source": F.col("source")}, {}, total=3_000, max_epochs=1).collect())
+    once = mix()
+    monkeypatch.setattr("strata.llm.mixing.SLICES", 4)
+    monkeypatch.setattr("strata.llm.mixing.SLICE_ROWS", 5)
+    assert len(once) == 1_000 and mix() == once
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_pipeline_stages(spark, small):
     import corpus_pipeline
