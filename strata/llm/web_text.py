@@ -6,8 +6,9 @@ pages, every element as dense as the thinnest one on the way from there up to th
 links. The smallest element that holds all of these gives the text, without its link lists; the page's first-level heading before it comes along.
 
 Elements that never hold article text (scripts, menus, forms, page headers and footers, adverts, reader comments and the like) are
-left out beforehand, by tag, role, or a whole name in their class or id. Layout wrappers often bear such names too, so an element
-picked by role or name, a form or a header stays if it holds an article or main element or, on pages without one, most of the text outside links. White space of any kind becomes one space, blocks are joined by one space.
+left out beforehand, by tag, role, or a name in their class or id. Layout wrappers often bear such names too, so an element
+picked by role or name, a form or a header stays if it holds an article or main element or, on pages without one, most of the text outside links. Within an
+article, so do elements with most of its text whose names leave doubt, and sections whose id repeats their own heading. White space of any kind becomes one space, blocks are joined by one space.
 Null, empty and textless pages give an empty text; unclosed and stray tags are tolerated. Other columns stay, but for
 those named as an output column.
 """
@@ -27,16 +28,20 @@ from pyspark.sql import functions as F
 
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-DROPPED = frozenset("head script style noscript template nav aside footer button select textarea option iframe object svg canvas audio video dialog menu figure".split())
+DROPPED = frozenset("head script style noscript template nav aside footer button select textarea option iframe object svg canvas audio video dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
 DROPPED_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal "
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies disqus footer masthead menu modal "
     "nav navbar navigation newsletter notice popup promo promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# These may stand beside a dropped word in a name, as in "comments-area"; any other word, as in "has-sidebar", makes it the name of something else.
+COMMENT_WORDS = frozenset("comment commentlist comments disqus respond".split())
+# Beside these, as in "has-sidebar" or "comments-open", a dropped word tells the state of an element and not what it is.
+STATE_WORDS = frozenset("closed count disabled enabled has hide no number off on open show with without".split())
+# With only these beside it, as in "sidebar-right", a dropped word names the element for sure; with others, as in "related-articles", it may.
 PLAIN_WORDS = frozenset("area bar block body bottom box container google inner item items left link links list main outer panel post posts primary right secondary section site slot top unit wrap wrapper".split())
 CLOSES_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 PARTS = INLINE | {"p", "li", "td", "tr", "h1", "h2"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPH = 80  # characters
 SCOPES = frozenset("article main section div body html table ul ol dl blockquote aside nav footer header form td th".split())
 RAW = frozenset("script style textarea title noscript iframe".split())
@@ -46,18 +51,22 @@ MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s
 ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|hidden)(?![^\s=>/])(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 
 
-def _has_dropped_name(attributes: str) -> bool:
-    if len(attributes) < 6:
-        return False
-    for name, value in ATTRIBUTE.findall(attributes):
+def _other_name(attributes: str) -> tuple[int, str]:
+    """How surely an element's names tell that it isn't article text: 2 surely, 1 perhaps, 0 not; and its id if only that tells it."""
+    surest, by_id = 0, ""
+    for name, value in ATTRIBUTE.findall(attributes) if len(attributes) > 5 else ():
         name, value = name.lower(), unescape(value.strip("\"'")).lower()
         if name == "hidden" or name == "role" and value in DROPPED_ROLES:
-            return True
-        if name in ("class", "id") and not DROPPED_WORDS.isdisjoint(WORD.findall(value)):
-            for words in map(WORD.findall, value.split()):
-                if not DROPPED_WORDS.isdisjoint(words) and (DROPPED_WORDS | PLAIN_WORDS).issuperset(words):
-                    return True
-    return False
+            return 2, ""
+        if name not in ("class", "id") or DROPPED_WORDS.isdisjoint(WORD.findall(value)):
+            continue
+        for words in map(set, map(WORD.findall, value.split())):
+            if DROPPED_WORDS.isdisjoint(words) or words & STATE_WORDS:
+                continue
+            sure = 2 if words & COMMENT_WORDS or words <= DROPPED_WORDS | PLAIN_WORDS else 1
+            if sure > surest or sure == surest and name == "class":
+                surest, by_id = sure, value if name == "id" else ""
+    return surest, by_id
 
 
 class _Page:
@@ -67,7 +76,7 @@ class _Page:
         self.tags, self.parents, self.last = ["html"], [-1], [0]
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
-        self.doubtful: list[int] = []  # dropped unless they hold the article
+        self.doubtful: list[tuple[int, int, str]] = []  # dropped unless they hold the article: element, how sure, and by which id
         self.articles: list[int] = []
         self.dropped_at = 0  # depth of the outermost dropped element, 0 if none is open
         at = 0
@@ -108,9 +117,9 @@ class _Page:
         if not self.dropped_at:
             if tag in DROPPED:
                 self.dropped_at = len(self.open)
-            elif self._is_doubtful(tag, attributes):
-                self.doubtful.append(self.open[-1])
-            elif tag in ("article", "main") and not _has_dropped_name(attributes):
+            elif (doubt := self._doubt(tag, attributes))[0]:
+                self.doubtful.append((self.open[-1], *doubt))
+            elif tag in ("article", "main"):
                 self.articles.append(self.open[-1])
             if tag not in INLINE:
                 self.pieces.append((self.open[-1], " "))
@@ -126,13 +135,20 @@ class _Page:
             if name in SCOPES:
                 return
 
-    def _is_doubtful(self, tag: str, attributes: str) -> bool:
+    def _doubt(self, tag: str, attributes: str) -> tuple[int, str]:
         if tag == "form" or tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open):
-            return True
-        return tag not in ("body", "html", "article", "main") and _has_dropped_name(attributes)
+            return 2, ""
+        sure, by_id = _other_name(attributes)
+        if tag in ("body", "html", "main") or by_id and tag in HEADINGS:
+            return 0, ""
+        if tag == "article" and not COMMENT_WORDS.intersection(WORD.findall(attributes.lower())):
+            return 0, ""
+        return sure, by_id
 
     def _drop_doubtful(self) -> None:
-        """Remove the text of doubtful elements that hold neither an article nor most of the page's text."""
+        """Remove the text of doubtful elements that hold no article, or, where there is none, not most of the page's text.
+
+        Within an article, an element whose name isn't sure stays if it holds most of the article's text."""
         size = len(self.tags)
         linked, plain = [False] * size, [0] * (size + 1)
         for at in range(1, size):
@@ -141,18 +157,35 @@ class _Page:
             if not linked[at]:
                 plain[at + 1] += len("".join(data.split()))
         before = list(accumulate(plain))  # text of all earlier elements
+        amount = lambda at: before[self.last[at] + 1] - before[at]
+        article_of = [0] * size  # the innermost article, 0 outside
+        for at in self.articles:
+            article_of[at] = at
+        for at in range(1, size):
+            article_of[at] = article_of[at] or article_of[self.parents[at]]
         gone = [False] * size
-        for at in self.doubtful:
-            last = self.last[at]
-            if self.articles:
-                following = bisect_right(self.articles, at)
-                gone[at] = following == len(self.articles) or self.articles[following] > last
+        for at, sure, by_id in self.doubtful:
+            following, around = bisect_right(self.articles, at), article_of[at]
+            if following < len(self.articles) and self.articles[following] <= self.last[at]:
+                continue  # it holds an article
+            if not self.articles or around and sure < 2:
+                gone[at] = 2 * amount(at) <= amount(around)
             else:
-                gone[at] = 2 * (before[last + 1] - before[at]) <= before[-1]
+                gone[at] = True
+            if gone[at] and by_id and self._is_titled(at, by_id):
+                gone[at] = False
         for at in range(1, size):
             gone[at] = gone[at] or gone[self.parents[at]]
         self.pieces = [(at, data) for at, data in self.pieces if not gone[at]]
 
+    def _is_titled(self, at: int, name: str) -> bool:
+        """Whether an id was made from the heading of its own section."""
+        heading = next((i for i in range(at + 1, self.last[at] + 1) if self.tags[i] in HEADINGS), None)
+        if heading is None:
+            return False
+        text = "".join(data for i, data in self.pieces if heading <= i <= self.last[heading])
+        return WORD.findall(text.lower()) == WORD.findall(name)
+
     def _end(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[at]]
@@ -220,7 +253,7 @@ def main_text(html: str | None) -> str:
     while page.parents[path[-1]] >= 0:
         path.append(page.parents[path[-1]])
     whole = next((at for at in path if page.tags[at] in ("article", "main")), None)
-    if whole is not None:
+    if whole is not None and density[whole] >= min(density[at] for at in path[path.index(whole) :]):
         return _joined(page, lambda at: whole <= at <= page.last[whole])
     mostly_linked = [2 * linked > chars for linked, chars in zip(counts.linked, counts.chars, strict=True)]
     threshold = min((density[at] for at in path[1:]), default=density[best])

@@ -52,6 +52,22 @@ def test_wrappers_named_like_side_matter_stay(name):
     assert main_text(f"<form id=page><div class='{name}'><main>{ARTICLE}</main></div></form>") == TEXT
 
 
+@pytest.mark.parametrize(
+    ("inside", "text"),
+    [
+        ("<figure><table><tr><td>12<td>mm</table><figcaption>Rain by day</figcaption></figure>", " 12 mm Rain by day"),
+        ("<section id='navigation'><h2>Navigation</h2><p>Ships stayed in port.</p></section>", " Navigation Ships stayed in port."),
+        ("<h2 id='advertising'>Advertising</h2><p>None.</p>", " Advertising None."),
+        ("<div class='content related-reading'>" + "<p>Most of the text is here, and it goes on for long.</p>" * 9 + "</div>", " Most of the text is here, and it goes on for long." * 9),
+        *((f"<div class='{name}'><p>Nice!</p></div>", "") for name in ("reader-comments", "user-comment", "commentlist", "comment-thread", "related-articles", "promo-text", "share-buttons")),
+        ("<div id='disqus_thread'>" + "<p>A reader writes more than the article itself does, and goes on.</p>" * 9 + "</div>", ""),
+        ("<article class='comment'><p>Nice!</p></article>", ""),
+    ],
+)
+def test_parts_of_an_article(inside, text):
+    assert main_text(f"<body><article>{ARTICLE}{inside}</article><footer>us</footer></body>") == TEXT + text
+
+
 def test_pages_keep_their_columns(spark):
     df = spark.createDataFrame([(1, "<p>ab</p>", "old"), (2, None, "old")], "page_id int, html string, text string")
     assert sorted(map(tuple, extract_main_text(df).select("page_id", "text", "n_chars").collect())) == [(1, "ab", 2), (2, "", 0)]
