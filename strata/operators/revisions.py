@@ -10,6 +10,7 @@ a large share of rows (e.g. one made of nulls) never gathers its rows in one tas
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from strata.sources import snapshots
 
 DEFAULT_AS_OF = datetime(2020, 1, 1, tzinfo=timezone.utc)
 
-# Parts that the stored current-estimates table is split into, by a hash of YEAR.
-YEAR_PARTS = 64
+# At most so many ranges of load batches are looked up among the stored lines.
+LOAD_RANGES = 64
 
 
 def _version_order() -> Column:
@@ -146,70 +147,43 @@ def new_lines(batch: DataFrame, applied: DataFrame | None) -> DataFrame:
     return lines if applied is None else lines.join(applied, LINE_KEY, "left_anti")
 
 
-def merge_into_current(current: DataFrame | None, lines: DataFrame) -> DataFrame:
-    """Upsert estimate lines that were not applied before into the current-estimates table.
-
-    Lines may come in any order: the newest version of an estimate is chosen by load time,
-    batch and line, not by arrival.
-    """
-    versions = lines.withColumn("n_versions", F.lit(1).cast("bigint"))
-    if current is not None:
-        versions = current.unionByName(versions)
-    cols = [c for c in lines.columns if c not in ESTIMATE_KEY]
-    newest = versions.groupBy(*ESTIMATE_KEY).agg(F.max_by(F.struct(*cols), _version_order()).alias("_latest"), F.sum("n_versions").alias("n_versions"))
-    return newest.select(*ESTIMATE_KEY, "_latest.*", "n_versions")
+def _near_loads(batch: DataFrame) -> Column:
+    """Whether a stored line lies close to the loads of ``batch``, by at most ``LOAD_RANGES`` ranges of ``batch_id``."""
+    low, high = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // LOAD_RANGES + 1
+    ranges = batch.groupBy(F.floor((F.col("batch_id") - low) / width)).agg(F.min("batch_id").alias("low"), F.max("batch_id").alias("high"))
+    return reduce(lambda x, y: x | y, [F.col("batch_id").between(r["low"], r["high"]) for r in ranges.collect()])
 
 
 def applied_lines(spark: SparkSession, root: str, batch: DataFrame, version: int) -> DataFrame | None:
     """Keys of the lines that versions below ``version`` of the table at ``root`` hold.
 
-    Only stored lines within the range of the batch's own load batches are read: loads come
-    roughly in order, so the statistics of the Parquet files rule out most of the table.
+    Only stored lines close to the batch's own loads are read: loads come roughly in order, so the statistics of
+    the Parquet files rule out most of the table, and a single late load adds only a range of its own.
     """
     if snapshots.latest_version(spark, root, below=version) is None:
         return None
-    low, high = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
     stored = spark.read.schema("batch_id bigint, line_no bigint, v int").parquet(root)
-    return stored.where((F.col("v") < version) & F.col("batch_id").between(low, high)).select(*LINE_KEY)
-
-
-def _part_versions(spark: SparkSession, target: str, below: int | None = None) -> dict[int, int]:
-    """The version that counts of each part of the table; at most ``YEAR_PARTS`` entries."""
-    newest = snapshots.read_latest(spark, f"{target}/parts", below=below)
-    return {} if newest is None else {r["part"]: r["version"] for r in newest.collect()}
-
-
-def _read_parts(spark: SparkSession, target: str, versions: dict[int, int]) -> DataFrame | None:
-    folders = [f"{target}/current/v={version}/part={part}" for part, version in versions.items()]
-    return spark.read.parquet(*folders) if folders else None
+    return stored.where((F.col("v") < version) & _near_loads(batch)).select(*LINE_KEY)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The current-estimates table that ``merge_into_table`` keeps at ``target``; ``None`` before its first line."""
-    return _read_parts(spark, target, _part_versions(spark, target))
+    """The current version of every estimate in the table that ``merge_into_table`` keeps at ``target``; ``None`` before its first line."""
+    if snapshots.latest_version(spark, target) is None:
+        return None
+    return latest_versions(spark.read.parquet(target).drop("v"))
 
 
 def merge_into_table(spark: SparkSession, batch: DataFrame, target: str, version: int | None = None) -> int:
-    """Upsert ``batch`` into the current-estimates table at ``target``; returns the version written.
-
-    The table is split by YEAR, as a load brings estimates of few years, and a merge rewrites
-    only the parts that get new lines. ``target/lines`` holds the keys of the lines applied,
-    ``target/current`` the rewritten parts by version, and ``target/parts`` which version of each
-    part counts. That list is written last: until then readers see the table as it was, and
-    after a stop the same version is written anew, so no line is counted twice or left out.
-    A replayed micro-batch passes its own ``version`` and rebuilds the same table.
+    """Bring ``batch`` into the table of estimate lines at ``target``; returns the version written.
+
+    Lines are only ever added, as plain Parquet in a folder per merge; which version of an estimate is
+    the current one is found on reading, by load time, batch and line. So batches may come in any order and more
+    than once. A replayed micro-batch passes its own ``version``, whose folder is then written anew.
     """
     if version is None:
-        version = (snapshots.latest_version(spark, f"{target}/parts") or 0) + 1
-    part = F.pmod(F.xxhash64("YEAR"), F.lit(YEAR_PARTS)).cast("int").alias("part")
-    lines = new_lines(batch, applied_lines(spark, f"{target}/lines", batch, version))
-    snapshots.write_version(lines.select(*LINE_KEY, part), f"{target}/lines", version)
-    touched = {r["part"] for r in snapshots.read_version(spark, f"{target}/lines", version).select("part").distinct().collect()}
-    versions = _part_versions(spark, target, below=version)
-    if touched:
-        current = _read_parts(spark, target, {p: v for p, v in versions.items() if p in touched})
-        merged = merge_into_current(current, lines).select("*", part)
-        merged.write.mode("overwrite").partitionBy("part").parquet(f"{target}/current/v={version}")
-    versions |= dict.fromkeys(touched, version)
-    snapshots.write_version(spark.createDataFrame(list(versions.items()), "part int, version int").coalesce(1), f"{target}/parts", version)
+        version = (snapshots.latest_version(spark, target) or 0) + 1
+    snapshots.write_version(batch.dropDuplicates(LINE_KEY), target, version)
     return version

@@ -277,10 +277,10 @@ def write_code_checks(spark: SparkSession, folder: str, out: str) -> None:
 
 
 def merge_batch_into_table(spark: SparkSession, batch: DataFrame, target: str, version: int | None = None) -> int:
-    """Upsert one batch of estimate rows into the current-estimates table at ``target``.
+    """Upsert one batch of estimate rows into the table at ``target``, which ``revisions.read_current`` reads.
 
     Returns the version written. Applying the same batch again, or batches in any
-    order, leaves the same current table (see ``revisions.merge_into_current``).
+    order, leaves the same current estimates.
     """
     return revisions.merge_into_table(spark, batch, target, version)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import parse_double, text_key
-from strata.operators import asof, codes, revisions
+from strata.operators import asof, codes, linkage, revisions
 from strata.plans import analysis, report
 from strata.schema import ESTIMATE_KEY, VERSION_ORDER
 from strata.sources import dialects, files, payloads, tables, workspace
@@ -97,6 +97,20 @@ def checked_upload_lines(spark: SparkSession, folder: str, dialect: str = "quote
     return codes.Checked(passed, checked.quarantined.select("upload_id", "line_no", "reasons").unionByName(short))
 
 
+def link_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The current estimate of the table ``loaded`` that each uploaded line most likely stands for, found without trusting
+    its codes. Lines that no estimate fits well enough, or several equally well, are left out."""
+    linked = linkage.link_to_estimates(lines, revisions.latest_versions(loaded), ["upload_id", "line_no"])
+    return linked.select("upload_id", F.col("line_no").cast("bigint"), "estimate.batch_id", F.col("estimate.line_no").alias("batch_line_no"), "probability")
+
+
+def linked_upload_lines(spark: SparkSession, folder: str, dialect: str = "quoted") -> DataFrame:
+    """The estimates that uploaded lines with unknown codes stand for, to repair them before they are merged."""
+    rows = payloads.parse_payloads(_uploads(spark, folder), dialect=dialect).rows
+    books = (tables.location_codes(spark, folder), tables.measure_codes(spark, folder), tables.stratum_codes(spark, folder))
+    return link_lines(codes.validate_codes(rows, *books).quarantined, tables.estimate_rows(spark, folder))
+
+
 def write_merged_uploads(spark: SparkSession, folder: str, out: str) -> None:
     """Store the estimate table with the uploads merged in (all survey fields) under
     ``out/estimates`` and the rejected lines with their reasons under ``out/rejected``."""

@@ -1,8 +1,8 @@
-"""Versioned Parquet tables for upserts without a table format.
+"""Parquet folders numbered by micro-batch.
 
-A table at ``root`` is a set of complete snapshots ``root/v=<n>``; a snapshot counts
-once its ``_SUCCESS`` marker exists, so a job that dies mid-write leaves the previous
-snapshot in force. Writing version ``n`` again overwrites it, which makes a retried
+Each write makes one folder ``root/v=<n>``, with new lines or with a small result as a whole. It counts
+once Spark's ``_SUCCESS`` marker exists, so after a job that dies mid-write the folder before it is still
+the latest. Writing version ``n`` again overwrites it, which makes a retried
 micro-batch (same epoch, same version) idempotent. Listing uses Hadoop's file system
 layer, so the root may be on any file system Spark can write.
 """

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from compare import same_rows
-from table_paths import data
 from strata.operators import revisions
-from strata.schema import ESTIMATE_KEY, LINE_KEY
+from strata.plans import estimates
+from strata.schema import ESTIMATE_KEY
+from strata.sources import snapshots
+from table_paths import data
 
 
 def _chunks(est, n: int = 4) -> list[list[int]]:
@@ -19,21 +22,6 @@ def _rows(df):
     return [tuple(r) for r in df.select(*sorted(df.columns)).collect()]
 
 
-def test_merge_batches_in_any_order_equals_full_merge(spark):
-    est = spark.read.parquet(data("sf0.001") + "/estimate_rows.parquet")
-    want = _rows(revisions.latest_versions(est))
-    chunks = _chunks(est)
-    for order in (chunks, list(reversed(chunks))):
-        current, applied = None, None
-        for ids in order[:2] + [order[0]] + order[2:]:  # the first chunk is applied twice
-            lines = revisions.new_lines(est.where(est.batch_id.isin(ids)), applied).checkpoint()
-            keys = lines.select(*LINE_KEY)
-            applied = keys if applied is None else applied.unionByName(keys)
-            current = revisions.merge_into_current(current, lines).checkpoint()
-        ok, msg = same_rows(_rows(current), want)
-        assert ok, msg
-
-
 def test_history_versions_are_consecutive(spark):
     est = spark.read.parquet(data("odd") + "/estimate_rows.parquet")
     hist = revisions.revision_history(est)
@@ -56,14 +44,21 @@ def test_as_of_only_sees_earlier_loads(spark):
     assert ok, msg
 
 
-def test_stored_table_upserts_are_idempotent(spark, tmp_path):
-    from strata.plans import estimates
-
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_stored_table_upserts_are_idempotent(spark, tmp_path, newest_first):
     est = spark.read.parquet(data("sf0.001") + "/estimate_rows.parquet")
     target = str(tmp_path / "current")
-    chunks = _chunks(est)
-    for ids in chunks[::-1] + chunks[:1]:  # newest loads first, then one chunk again
+    chunks = _chunks(est)[:: -1 if newest_first else 1]
+    for ids in chunks + chunks[:1]:  # one chunk comes again
         estimates.merge_batch_into_table(spark, est.where(est.batch_id.isin(ids)), target)
     got = revisions.read_current(spark, target)
     ok, msg = same_rows(_rows(got), _rows(revisions.latest_versions(est)))
     assert ok, msg
+
+
+def test_one_late_load_does_not_widen_the_lookup(spark, tmp_path):
+    lines = lambda *ids: spark.createDataFrame([(i, 1) for i in ids], "batch_id bigint, line_no bigint")
+    snapshots.write_version(lines(*range(1000)), str(tmp_path), 1)
+    seen = revisions.applied_lines(spark, str(tmp_path), lines(3, 990, 991), 2)
+    assert sorted(r.batch_id for r in seen.collect()) == [3, 990, 991]
+    assert revisions.applied_lines(spark, str(tmp_path), lines(), 2).count() == 0

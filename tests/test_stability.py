@@ -46,30 +46,38 @@ def _estimates(spark, rows):
     return df.withColumn("loaded_at", F.timestamp_seconds(F.col("batch_id") * 86400))
 
 
-@pytest.mark.parametrize("write", [1, 2])
-def test_merge_after_a_stop_counts_each_line_once(spark, tmp_path, monkeypatch, write):
-    """The merge stops at its first or second stored list, then another load takes the version."""
+@pytest.mark.parametrize("written", [False, True])
+def test_merge_after_a_stop_counts_each_line_once(spark, tmp_path, monkeypatch, written):
+    """The merge stops before or after its lines are stored, then another load takes the version or the next one."""
     target = str(tmp_path / "table")
     revisions.merge_into_table(spark, _estimates(spark, [_row(1, "5")]), target)
     second = _estimates(spark, [_row(2, "6")])
     with monkeypatch.context() as patched:
-        store, calls = snapshots.write_version, iter(range(1, 9))
-        patched.setattr(snapshots, "write_version", lambda *a: store(*a) if next(calls) < write else (_ for _ in ()).throw(OSError("stopped")))
+        store = snapshots.write_version
+
+        def stop(*args):
+            if written:
+                store(*args)
+            raise OSError("stopped")
+
+        patched.setattr(snapshots, "write_version", stop)
         with pytest.raises(OSError, match="stopped"):
             revisions.merge_into_table(spark, second, target)
     for batch in (_estimates(spark, [_row(3, "4")]), second, second):
         revisions.merge_into_table(spark, batch, target)
+    if written:
+        revisions.merge_into_table(spark, second, target, version=2)  # the stopped micro-batch is replayed
     rows = revisions.read_current(spark, target).collect()
     assert [(r.Data_Value, r.n_versions) for r in rows] == [("4", 3)]
 
 
-def test_merge_leaves_parts_of_other_years_alone(spark, tmp_path):
+def test_merge_leaves_stored_files_alone(spark, tmp_path):
     target = str(tmp_path / "table")
     revisions.merge_into_table(spark, _estimates(spark, [_row(1, "5"), _row(2, "7", YEAR="2020"), _row(3, "8", YEAR=None)]), target)
-    files = lambda: {f for f in revisions.read_current(spark, target).inputFiles()}
+    files = lambda: {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
     before = files()
     revisions.merge_into_table(spark, _estimates(spark, [_row(4, "6", YEAR="2020"), _row(1, "5")]), target)
-    assert len(before) == 3 and len(before & files()) == 2
+    assert before.items() < files().items()
     rows = revisions.read_current(spark, target).collect()
     assert sorted((r.YEAR or "", r.Data_Value, r.n_versions) for r in rows) == [("", "8", 1), ("2019", "5", 1), ("2020", "6", 2)]
 
