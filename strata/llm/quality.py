@@ -2,7 +2,8 @@
 
 Base rules count words, symbols, repeated lines and repeated word windows. On top of them the document's shares of
 character classes and of common words are compared with those of its language by the Jensen-Shannon distance: text
-that is not written like its language (symbol litter, shouting, tables, word lists) lies far off. The language references are
+that is not written like its language (symbol litter, shouting, tables, word lists) lies far off. A language's common words are those
+that most of its documents hold, so any language in the table has its own. The language references are
 the median shares over all documents of a language that pass the base rules, which litter in a part of them
 does not move. Shares of a short text scatter more, so the bound on its distance is a little wider.
 
@@ -13,20 +14,14 @@ but for those named as an output column, which are replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import stored
 
 BLANKS = "\t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
-# Frequent function words of English, French, German and Spanish.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "that",
-    "le", "la", "les", "et", "des", "une",
-    "der", "die", "das", "und", "den", "zu",
-    "el", "los", "y", "en", "de", "que",
-)
+N_COMMON = 8  # common words of each language
 OTHER_CLASSES = (r"\p{Lu}", r"\p{N}", r"\p{P}", r"[\p{S}#*%&]")
 # Chance moves the distance of a text by about SCATTER / sqrt(words); the given bound holds from FULL_WORDS words on.
 SCATTER, FULL_WORDS = 0.5, 100
@@ -69,8 +64,14 @@ def _shares(counts: Column, total: Column) -> Column:
     return F.transform(F.concat(counts, F.array(rest)), lambda c: c / total)
 
 
-def _occurrences(words: Column, word: str) -> Column:
-    return F.size(F.filter(words, lambda w: w == word))
+def common_words(df: DataFrame, text: str, lang: Column, min_words: int) -> DataFrame:
+    """`__lang` and `__usual`, the N_COMMON words that the most documents of the language hold; ties go to the smaller word.
+
+    Counts all documents of at least `min_words` words, each word once a document."""
+    words = df.select(lang.alias("__lang"), words_of(F.col(f"`{text}`").cast("string")).alias("words")).where(F.size("words") >= min_words)
+    holding = words.select("__lang", F.explode(F.array_distinct("words")).alias("word")).groupBy("__lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("__lang").orderBy(F.desc("count"), "word"))
+    return holding.withColumn("place", place).where(F.col("place") <= N_COMMON).groupBy("__lang").agg(F.sort_array(F.collect_list("word")).alias("__usual"))
 
 
 def jensen_shannon(left: Column, right: Column) -> Column:
@@ -84,14 +85,14 @@ def jensen_shannon(left: Column, right: Column) -> Column:
 
 
 def measure_documents(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add the base counts, and the shares of character classes (`__classes`) and common words (`__common`)."""
+    """Add the base counts, and the shares of character classes (`__classes`) and of the words in the column `__usual` (`__common`)."""
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     df = df.withColumn("__text", body).withColumn("__words", words_of(F.col("__text")))
     # all but small letters and white space: a short remainder, in which the rarer classes are counted
     df = df.withColumn("__rest", F.regexp_replace("__text", r"[\p{Ll}\s]+", ""))
     lines = F.filter(F.split("__text", "\n"), lambda line: F.length(F.btrim(line, F.lit(" " + BLANKS))) > 0)
     words, rest = F.col("__words"), F.col("__rest")
-    common = F.filter(words, lambda w: w.isin(*COMMON_WORDS))
+    occurrences = [F.coalesce(F.size(words) - F.size(F.array_remove(words, F.get("__usual", F.lit(i)))), F.lit(0)) for i in range(N_COMMON)]
     df = df.withColumns(
         {
             "n_words": F.size(words).cast("bigint"),
@@ -99,7 +100,7 @@ def measure_documents(df: DataFrame, text: str = "text") -> DataFrame:
             "n_symbols": F.regexp_count(rest, F.lit(SYMBOLS)).cast("bigint"),
             "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
             "n_repeat_words": repeated_window_words(words),
-            "__common": bound(common, lambda c: F.array(*(_occurrences(c, w) for w in COMMON_WORDS))),
+            "__common": F.array(*occurrences),
             "__classes": F.array(*(F.regexp_count(rest, F.lit(p)) for p in OTHER_CLASSES)),
         }
     )
@@ -122,18 +123,20 @@ def judge_documents(
     A document is kept if it passes the base rules and the mean of its two distances is at most `max_distance`, or slightly more if it has
     fewer than FULL_WORDS words.
 
-    The measured rows are stored once in the shared folder, so the texts are read a single time for the language
-    references and the verdicts; drop columns that aren't needed beforehand."""
+    The texts are read twice: for the common words of each language, and to measure them. The measured rows are stored
+    once in the shared folder, for the language references and the verdicts; drop columns that aren't needed beforehand."""
     df = df.drop(*(c for c in OUTPUT if c not in (text, lang)))
-    measured = measure_documents(df, text)
+    language = F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit(""))
+    usual_words = stored(common_words(df, text, language, min_words), "common-words")  # Spark then knows how small it is, and doesn't gather a language's documents for the join
+    measured = measure_documents(df.withColumn("__lang", language).join(usual_words, "__lang", "left"), text).drop("__usual")
     if not keep_text:
         measured = measured.drop(text)
-    measured = stored(measured, "quality").withColumn("__lang", F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("")))
+    measured = stored(measured, "quality")
     long_enough = F.col("n_words") >= min_words
     failed = ~long_enough | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     usual = lambda name, size: F.array(*(F.percentile_approx(F.get(name, F.lit(i)), 0.5, 1000) for i in range(size + 1)))
-    references = measured.where(~failed).groupBy("__lang").agg(usual("__classes", len(OTHER_CLASSES)).alias("__usual_classes"), usual("__common", len(COMMON_WORDS)).alias("__usual_common"))
-    references = stored(references, "languages")  # Spark then knows how small it is, and doesn't gather a language's documents for the join
+    references = measured.where(~failed).groupBy("__lang").agg(usual("__classes", len(OTHER_CLASSES)).alias("__usual_classes"), usual("__common", N_COMMON).alias("__usual_common"))
+    references = stored(references, "languages")  # small for the same reason
     judged = measured.join(references, "__lang", "left").withColumns(
         {
             "base_failed": failed,
