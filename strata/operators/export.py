@@ -7,28 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.schema import ESTIMATE_COLUMNS, LINE_KEY, LINEAGE_COLUMNS, SURVEY_COLUMNS
+from strata.schema import ESTIMATE_COLUMNS, LINEAGE_COLUMNS, SURVEY_COLUMNS
 
 # Quoting shared by writer and reader: fields holding a comma, a quote or a line break
 # are enclosed in double quotes, with inner quotes doubled.
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
-FILES_PER_YEAR = 8
+NO_TEXT = "(empty)"  # folder of rows whose YEAR is the empty text; those without a YEAR have Spark's folder for nulls
 
 
 def by_year(df: DataFrame) -> DataFrame:
-    """``df`` with a copy of YEAR to partition stored files by, spread for writing them."""
-    return df.withColumn("year_folder", F.col("YEAR")).repartition(
-        "year_folder", F.pmod(F.xxhash64(*LINE_KEY), F.lit(FILES_PER_YEAR))
-    )
+    """``df`` with a column ``year_folder`` to partition stored files by, dealt out for writing them.
+
+    Spark chooses the number of tasks by size: a large year is split over several files of
+    about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each, small years share a task.
+    """
+    folder = F.when(F.col("YEAR") == "", NO_TEXT).otherwise(F.col("YEAR"))
+    return df.withColumn("year_folder", folder).hint("rebalance", "year_folder")
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write the 31 survey fields then the lineage, as CSV folders ``year_folder=<value>``.
 
-    YEAR itself stays in the files, so an empty one is read back as written. Rows are dealt
-    out by year and line, which keeps the files of a year few and a heavy year split.
+    YEAR itself stays in the files, so an empty one is read back as written. An empty and
+    a missing YEAR have folders of their own.
 
     Surrounding white space is kept (Spark trims it on write by default); null fields are
     written empty; each file starts with a header line.
