@@ -29,19 +29,21 @@ MAY_BE_EMPTY = ["Response"]
 COMPARED = [["YEAR"], ["LocationAbbr", "LocationDesc"], ["SubMeasureID", "item"], ["Data_Value_Type"], ["StratificationID1", "Gender"], ["StratificationID2", "Age"],
             ["StratificationID3", "Race"], ["StratificationID4", "Education"], ["Data_Value"], ["Sample_Size"]]
 
+_FIELDS = sorted({f for group in BLOCKS + COMPARED for f in group} - {"item"})
+
 
 def _agree(point: list[str]) -> Column:
     return reduce(lambda x, y: x | y, [(F.col(f"a.{f}") == F.col(f"b.{f}")) & (F.col(f"a.{f}") != "") for f in point])
 
 
 def candidate_pairs(lines: DataFrame, estimates: DataFrame, line_key: list[str]) -> DataFrame:
-    """Pairs that share a block, each once: the line's key, the estimate as a struct, and the agreement pattern."""
+    """Pairs that share a block, each once: the keys of the line and of the estimate's line, and the agreement pattern."""
     text = lambda field: F.coalesce(fold_label(field), F.lit(""))
-    fields = sorted({f for group in BLOCKS + COMPARED for f in group} - {"item"})
+    fields = _FIELDS
     item = F.when(text("MeasureDesc") != "", F.concat_ws("|", text("MeasureDesc"), text("Response"))).otherwise("")
     folded = F.struct(*[text(f).alias(f) for f in fields], item.alias("item"))
     left = lines.select(F.struct(*line_key).alias("line"), folded.alias("a"))
-    right = estimates.select(F.struct(*LINE_KEY, *ESTIMATE_KEY).alias("estimate"), folded.alias("b"))
+    right = estimates.select(F.struct(*LINE_KEY).alias("stored"), folded.alias("b"))
     pattern = reduce(lambda x, y: x + y, [F.when(_agree(point), 1 << i).otherwise(0) for i, point in enumerate(COMPARED)])
 
     def share(block: list[str]) -> Column:
@@ -53,7 +55,7 @@ def candidate_pairs(lines: DataFrame, estimates: DataFrame, line_key: list[str])
         pairs = left.join(right, share(block))
         for earlier in BLOCKS[:i]:
             pairs = pairs.where(~share(earlier))
-        found.append(pairs.select("line", "estimate", pattern.alias("pattern")))
+        found.append(pairs.select("line", "stored", pattern.alias("pattern")))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -78,16 +80,21 @@ def match_probabilities(patterns: np.ndarray, counts: np.ndarray, expected: floa
 
 
 def link_to_estimates(lines: DataFrame, estimates: DataFrame, line_key: list[str], min_probability: float = 0.9) -> DataFrame:
-    """Line key, ``estimate`` (its load batch, line and key fields) and ``probability`` of each line that can be linked."""
+    """Line key, ``estimate`` (its load batch, line and key fields) and ``probability`` of each line that can be linked.
+
+    Both sides are read once, and only the fields that are compared; pairs are stored as keys."""
     workspace.shared_dir(lines.sparkSession)
+    lines = lines.select(*dict.fromkeys([*line_key, *_FIELDS])).checkpoint()
+    estimates = estimates.select(*dict.fromkeys([*LINE_KEY, *ESTIMATE_KEY, *_FIELDS])).checkpoint()
     pairs = candidate_pairs(lines, estimates, line_key).checkpoint(eager=True)
     seen = pairs.groupBy("pattern").count().collect()
     n_lines = pairs.select("line").distinct().count()
     patterns, counts = np.array([r["pattern"] for r in seen], dtype=np.int64), np.array([r["count"] for r in seen], dtype=float)
     match = match_probabilities(patterns, counts, min(0.5, n_lines / counts.sum())) if seen else np.empty(0)
     learned = lines.sparkSession.createDataFrame(list(zip(patterns.tolist(), match.tolist(), strict=True)), "pattern int, probability double")
-    likely = pairs.join(F.broadcast(learned), "pattern")
+    likely = pairs.join(F.broadcast(learned), "pattern").where(F.col("probability") >= min_probability)
     order = Window.partitionBy("line").orderBy(F.desc("probability"))
     likely = likely.withColumn("place", F.row_number().over(order)).withColumn("next", F.lead("probability").over(order))
-    best = likely.where((F.col("place") == 1) & (F.col("probability") >= min_probability) & (F.col("next").isNull() | (F.col("next") < F.col("probability"))))
-    return best.select("line.*", "estimate", "probability")
+    best = likely.where((F.col("place") == 1) & (F.col("next").isNull() | (F.col("next") < F.col("probability"))))
+    linked = estimates.select(F.struct(*LINE_KEY).alias("stored"), F.struct(*LINE_KEY, *ESTIMATE_KEY).alias("estimate"))
+    return best.join(linked, "stored").select("line.*", "estimate", "probability")

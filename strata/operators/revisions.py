@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import is_finite, parse_double, text_key
+from strata.operators import places
 from strata.schema import ESTIMATE_KEY, LINE_KEY, SURVEY_COLUMNS, VERSION_ORDER
 from strata.sources import snapshots
 
@@ -40,6 +41,21 @@ def latest_versions(df: DataFrame) -> DataFrame:
     return agg.select(*ESTIMATE_KEY, "_latest.*", "n_versions")
 
 
+def _newest_rows(df: DataFrame, key: list[Column]) -> DataFrame | None:
+    """The row with the newest version of each ``key``; only keys and versions are shuffled. ``None`` if ``df`` isn't a stored table."""
+    placed = places.with_places(df)
+    if placed is None:
+        return None
+    newest = places.chosen_places(placed, lambda rows: rows.groupBy(*key).agg(F.max_by(places.PLACE, _version_order()).alias(places.PLACE)))
+    return places.keep_places(placed, newest)
+
+
+def newest_versions(df: DataFrame) -> DataFrame:
+    """One row per estimate key: its newest version with all columns, as ``latest_versions`` has it, without counting the versions."""
+    newest = _newest_rows(df, [F.col(c) for c in ESTIMATE_KEY])
+    return latest_versions(df).drop("n_versions") if newest is None else newest
+
+
 def current_estimates_as_of(df: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The current-estimates table as it stood at ``as_of``: only rows loaded by then.
 

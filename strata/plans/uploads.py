@@ -100,7 +100,7 @@ def checked_upload_lines(spark: SparkSession, folder: str, dialect: str = "quote
 def link_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """The current estimate of the table ``loaded`` that each uploaded line most likely stands for, found without trusting
     its codes. Lines that no estimate fits well enough, or several equally well, are left out."""
-    linked = linkage.link_to_estimates(lines, revisions.latest_versions(loaded), ["upload_id", "line_no"])
+    linked = linkage.link_to_estimates(lines, revisions.newest_versions(loaded), ["upload_id", "line_no"])
     return linked.select("upload_id", F.col("line_no").cast("bigint"), "estimate.batch_id", F.col("estimate.line_no").alias("batch_line_no"), "probability")
 
 
