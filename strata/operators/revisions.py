@@ -185,21 +185,23 @@ def applied_lines(spark: SparkSession, root: str, batch: DataFrame, version: int
     return stored.where((F.col("v") < version) & _near_loads(batch)).select(*LINE_KEY)
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The current version of every estimate in the table that ``merge_into_table`` keeps at ``target``; ``None`` before its first line."""
+def read_current(spark: SparkSession, target: str, counted: bool = True) -> DataFrame | None:
+    """The current version of every estimate in the table that ``merge_into_table`` keeps at ``target``; ``None`` before its first line.
+    Counting the versions of each (``n_versions``) can be left out, which spares a shuffle of all lines."""
     if snapshots.latest_version(spark, target) is None:
         return None
-    return latest_versions(spark.read.parquet(target).drop("v"))
+    lines = spark.read.parquet(target).drop("v")
+    return latest_versions(lines) if counted else newest_versions(lines)
 
 
 def merge_into_table(spark: SparkSession, batch: DataFrame, target: str, version: int | None = None) -> int:
     """Bring ``batch`` into the table of estimate lines at ``target``; returns the version written.
 
     Lines are only ever added, as plain Parquet in a folder per merge; which version of an estimate is
-    the current one is found on reading, by load time, batch and line. So batches may come in any order and more
-    than once. A replayed micro-batch passes its own ``version``, whose folder is then written anew.
+    the current one is found on reading, by load time, batch and line, and so are copies. So batches may come in any
+    order and more than once. A replayed micro-batch passes its own ``version``, whose folder is then written anew.
     """
     if version is None:
         version = (snapshots.latest_version(spark, target) or 0) + 1
-    snapshots.write_version(batch.dropDuplicates(LINE_KEY), target, version)
+    snapshots.write_version(batch, target, version)
     return version
