@@ -12,7 +12,8 @@ stored lines of its own load batches, so no state grows with the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.functions.text import parse_double, strip, text_key
+from strata.operators import places
 from strata.operators.revisions import applied_lines, merge_into_table, new_lines
 from strata.operators.usage import weighted_mean
 from strata.schema import GENDER, LINE_KEY, REPORT_GENDERS, SIZE, STATE, VALUE
@@ -44,15 +46,18 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
 
 def _run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], object], checkpoint: str) -> StreamingQuery:
     """Call ``apply`` with each micro-batch and its version (from 1). A replayed micro-batch
-    comes with its old version. The rows are kept for that time, as they are read repeatedly."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, epoch_id + 1)
-        finally:
-            batch.unpersist()
+    comes with its old version."""
+    return _run(stream.writeStream.foreachBatch(lambda batch, epoch_id: apply(batch, epoch_id + 1)), checkpoint)
+
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint)
+@contextmanager
+def _kept(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept by the executors for the time of the block, which reads it repeatedly."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
 
 
 def ingest_deduplicated(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
@@ -60,12 +65,22 @@ def ingest_deduplicated(stream: DataFrame, target: str, checkpoint: str) -> Stre
 
     Each micro-batch adds one partition ``v`` with the lines that no earlier one holds, so a
     repeat is dropped whenever it arrives; a replayed micro-batch writes its partition anew.
+    Of lines that come from Parquet files, only the keys are kept and shuffled to find the new ones.
     """
+    placed = places.with_places(stream)
+
     def append(batch: DataFrame, version: int) -> None:
-        lines = new_lines(batch, applied_lines(batch.sparkSession, target, batch, version))
-        snapshots.write_version(lines, target, version)
+        with _kept(batch) as lines:
+            snapshots.write_version(new_lines(lines, applied_lines(lines.sparkSession, target, lines, version)), target, version)
 
-    return _run_batches(stream, append, checkpoint)
+    def append_placed(batch: DataFrame, version: int) -> None:
+        with _kept(batch.select(*LINE_KEY, places.FILE, places.ROW)) as keys:
+            applied = applied_lines(keys.sparkSession, target, keys, version)
+            first = places.one_of_each(LINE_KEY)
+            new = places.chosen_places(keys, lambda rows: first(rows) if applied is None else first(rows).join(applied, LINE_KEY, "left_anti"))
+            snapshots.write_version(places.keep_places(batch, new), target, version)
+
+    return _run_batches(stream, append, checkpoint) if placed is None else _run_batches(placed, append_placed, checkpoint)
 
 
 def _snapshot_writer(root: str, build: Callable[[DataFrame, int], DataFrame]):
@@ -93,6 +108,10 @@ def running_usage_by_state(stream: DataFrame, target: str, checkpoint: str) -> S
     clean = lines.where(F.col("_v").isNotNull() & F.col("_w").isNotNull())
 
     def add(batch: DataFrame, version: int) -> None:
+        with _kept(batch) as lines:
+            add_lines(lines, version)
+
+    def add_lines(batch: DataFrame, version: int) -> None:
         spark = batch.sparkSession
         fresh = new_lines(batch, applied_lines(spark, f"{target}/lines", batch, version))
         snapshots.write_version(fresh.select(*LINE_KEY), f"{target}/lines", version)
