@@ -138,8 +138,12 @@ def merge_uploaded_lines(loaded: DataFrame, uploaded: DataFrame) -> DataFrame:
     before a loaded row, then the greatest source and line. ``outcome`` tells whether the
     version was ``kept`` from the table, ``replaced`` one there, or was ``added``. Merging an
     upload again gives the same table.
+
+    Outdated rows of a stored table are left out first, by their keys alone.
     """
     fields = {c: text_key(c) for c in SURVEY_COLUMNS}
+    newest_loaded = _newest_rows(loaded, [fields[c].alias(c) for c in ESTIMATE_KEY])
+    loaded = loaded if newest_loaded is None else newest_loaded
 
     def versions(df: DataFrame, changed_at: str, source: str, is_upload: bool) -> DataFrame:
         lineage = {"changed_at": F.col(changed_at), "is_upload": F.lit(is_upload), "source_id": F.col(source), "line_no": F.col("line_no").cast("bigint")}
