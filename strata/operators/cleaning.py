@@ -1,7 +1,7 @@
 """Row-level cleaning of the estimate table: measure parsing, gender filter, dedupe.
 
 Every function here is a narrow transformation (no shuffle) except
-``dedupe_delivered_lines``, which shuffles once on the delivered-line key.
+``dedupe_delivered_lines``, which shuffles the keys of the delivered lines.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import parse_double, strip, text_key
+from strata.operators.places import drop_copies
 from strata.schema import GENDER, LINE_KEY, SIZE, VALUE
 
 Split = namedtuple("Split", ["kept", "rejected"])
@@ -69,10 +70,10 @@ def dedupe_delivered_lines(df: DataFrame) -> DataFrame:
     """One row per delivered line ``(batch_id, line_no)``.
 
     Copies of a line are equal in every column, so any one stands for them; revisions of
-    an estimate come in other batches and all stay. Shuffles once on the line key with a
-    map-side partial aggregate, so repeats collapse before they cross the network.
+    an estimate come in other batches and all stay. Of a stored table only the line keys are
+    shuffled, not the lines.
     """
-    return df.dropDuplicates(LINE_KEY)
+    return drop_copies(df, LINE_KEY)
 
 
 def distinct_measures(df: DataFrame, key_column: str) -> DataFrame:
