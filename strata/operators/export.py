@@ -27,19 +27,20 @@ def by_year(df: DataFrame) -> DataFrame:
     return df.withColumn("year_folder", folder).hint("rebalance", "year_folder")
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write the 31 survey fields then the lineage, as CSV folders ``year_folder=<value>``.
 
     YEAR itself stays in the files, so an empty one is read back as written. An empty and
     a missing YEAR have folders of their own.
 
     Surrounding white space is kept (Spark trims it on write by default); null fields are
-    written empty; each file starts with a header line.
+    written empty; each file starts with a header line. ``compression`` is Spark's name of a
+    codec, such as ``gzip``; the reader tells it by the file names.
     """
     (
         by_year(df.select(*SURVEY_COLUMNS, *LINEAGE_COLUMNS))
         .write.mode("overwrite")
-        .options(**_CSV_OPTIONS)
+        .options(**_CSV_OPTIONS, compression=compression)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
