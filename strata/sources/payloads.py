@@ -29,8 +29,13 @@ Parsed = namedtuple("Parsed", ["rows", "rejects"])
 
 _LINE_BREAK = r"\r\n|\r|\n"
 _FINAL_BREAK = r"(\r\n|\r|\n)\z"
+_ONE_LINE = r"\A[^\r\n]*+(\r\n|\r|\n)?\z"
 _BOM = "\ufeff"
 
+# A line that isn't empty, with the line break before it, so never the first line. The group
+# holds the comma that makes the line long enough for the survey columns.
+_DATA_LINE = rf"[\r\n](?:(?:[^,\r\n]*+,){{{N_FIELDS - 2}}}+[^,\r\n]*+(,)[^\r\n]*+|[^\r\n]++)"
+
 
 def decoded_text(content: Column, is_binary: bool = True) -> Column:
     """Payload as valid UTF-8 text; invalid byte sequences become U+FFFD."""
@@ -49,16 +54,15 @@ def field_count(line: Column) -> Column:
     return (F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1).cast("int")
 
 
-def _content_lines(uploads: DataFrame, content: str) -> Column:
-    is_binary = isinstance(uploads.schema[content].dataType, BinaryType)
-    return split_lines(decoded_text(F.col(content), is_binary))
+def _content_text(uploads: DataFrame, content: str) -> Column:
+    return decoded_text(F.col(content), isinstance(uploads.schema[content].dataType, BinaryType))
 
 
 def payload_lines(uploads: DataFrame, id_col: str = "upload_id", content: str = "content") -> DataFrame:
     """``(id, pos, line)`` for every line of every payload, header and empty lines
     included; ``pos`` counts from 0. A byte-order mark stays at the start of line 0."""
     uploads = spread(uploads)
-    return uploads.select(id_col, F.posexplode(_content_lines(uploads, content)).alias("pos", "line")).withColumn(
+    return uploads.select(id_col, F.posexplode(split_lines(_content_text(uploads, content))).alias("pos", "line")).withColumn(
         "pos", F.col("pos").cast("int")
     )
 
@@ -141,17 +145,17 @@ def input_status(uploads: DataFrame, id_col: str = "upload_id", content: str = "
     ``empty``: no line; ``header_only``: one line (a lone line break is one empty line);
     ``ok`` otherwise. ``n_rows`` counts non-empty lines after the first, ``n_short`` those
     with fewer than 31 comma-separated fields; both are 0 unless the status is ``ok``.
+    The lines are counted in one pass over the text, without being cut out of it.
     """
     uploads = spread(uploads)
-    lines = _content_lines(uploads, content)
-    data = F.filter(lines, lambda x, i: (i > 0) & (x != ""))
-    n_lines = F.size(lines)
-    status = F.when(n_lines == 0, "empty").when(n_lines == 1, "header_only").otherwise("ok")
+    text = _content_text(uploads, content)
+    commas = F.regexp_extract_all(text, F.lit(_DATA_LINE), F.lit(1))
+    status = F.when(F.length(text) == 0, "empty").when(text.rlike(_ONE_LINE), "header_only").otherwise("ok")
     return uploads.select(
         id_col,
         status.alias("status"),
-        F.size(data).cast("bigint").alias("n_rows"),
-        F.size(F.filter(data, lambda x: field_count(x) < N_FIELDS)).cast("bigint").alias("n_short"),
+        F.size(commas).cast("bigint").alias("n_rows"),
+        F.size(F.array_remove(commas, ",")).cast("bigint").alias("n_short"),
     )
 
 

@@ -58,6 +58,11 @@ def test_upload_status_needs_no_shuffle_beyond_spreading(spark, folder):
     assert "hashpartitioning" not in plan and "Python" not in plan
 
 
+def test_upload_status_counts_lines_without_cutting_them_out(spark, folder):
+    plan = _plan(uploads.input_status(spark, folder))
+    assert "split(" not in plan and "lambda" not in plan
+
+
 def test_code_books_are_broadcast_after_a_size_check(spark, folder):
     plan = _plan(estimates.validate_codes_quarantine(spark, folder))
     assert plan.count("BroadcastHashJoin") >= 6

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from compare import same_rows
 from table_paths import data
 from strata.plans import uploads as jobs
 from strata.schema import SURVEY_COLUMNS
+from strata.sources import payloads
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -54,6 +57,15 @@ def test_input_status(spark, case):
     assert ok, msg
 
 
+def test_input_status_at_the_edges_of_lines(spark):
+    # Made-up files: every order of line breaks, and lines around the 31 fields of the survey.
+    parts = [b"", b"\r", b"\n", b"\r\n", b"a", b"," * 29, b"," * 30, b"x,\xff" * 31]
+    files = [(i, bytearray(b"".join(p))) for i, p in enumerate(product(parts, repeat=4))]
+    got = payloads.input_status(spark.createDataFrame(files, "upload_id bigint, content binary"))
+    ok, msg = same_rows([tuple(r) for r in got.collect()], [(i, *brute.status(bytes(c))) for i, c in files])
+    assert ok, msg
+
+
 def test_apply_survey_schema_and_descriptions(spark, case):
     folder, ups = case
     df = jobs.apply_survey_schema(spark, folder)
